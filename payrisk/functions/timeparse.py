@@ -24,5 +24,5 @@ def parse_card_time(col: Column) -> Column:
 
 def parse_date_strict(col: Column, fmt: str = CARD_DATE_FORMAT) -> Column:
     """Date from text in exactly ``fmt``; impossible dates are null."""
-    d = F.try_to_date(col, F.lit(fmt))
+    d = F.try_to_date(col, fmt)
     return F.when(F.date_format(d, fmt) == col, d)

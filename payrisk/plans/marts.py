@@ -60,3 +60,44 @@ def approx_daily_uniques(spark: SparkSession, folder: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return marts.approx_amount_quantiles(read_table(spark, folder, "transactions"))
+
+
+MARTS = {
+    "daily_stats": marts.daily_stats,
+    "merchant_daily_stats": marts.merchant_daily_stats,
+    "user_daily_stats": marts.user_daily_stats,
+    "hourly_patterns": marts.hourly_patterns,
+}
+
+
+def nightly_marts(spark: SparkSession, folder: str, day: date | None = None,
+                  mart_root: str | None = None) -> DataFrame:
+    """The nightly aggregation job.
+
+    Builds the daily, merchant, user and hourly marts for ``day`` (every
+    day when None), each written by date so a re-run replaces its dates;
+    writes the suspicious hours found in the hourly mart; then compacts each
+    mart into few sorted files at a new location.  Returns one row per
+    output table with its location and row count.
+    """
+    import logging
+
+    from payrisk.plans.etl import compact_table
+    fact = load_fact(spark, folder)
+    if day is not None:
+        fact = fact.filter(F.to_date("created_at") == F.lit(day))
+    root = mart_root or new_output_dir(spark, "marts")
+    written = {}
+    for name, build in MARTS.items():
+        written[name] = publish_mart(spark, build(fact), name, f"{root}/{name}")
+    suspicious = marts.suspicious_hours(written["hourly_patterns"])
+    suspicious.write.mode("overwrite").parquet(f"{root}/suspicious_hours")
+    n_susp = spark.read.parquet(f"{root}/suspicious_hours").count()
+    logging.getLogger("payrisk.marts").info("suspicious hours: %d", n_susp)
+    summary = []
+    for name in MARTS:
+        target = f"{root}/compacted/{name}"
+        compact_table(spark, f"{root}/{name}", target, ["date"])
+        summary.append((name, target, spark.read.parquet(target).count()))
+    summary.append(("suspicious_hours", f"{root}/suspicious_hours", n_susp))
+    return spark.createDataFrame(summary, "table_name string, location string, row_count bigint")
