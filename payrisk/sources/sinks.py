@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Text formats keep full microsecond timestamps.
+TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       sort_cols: list[str] | None = None, fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
@@ -18,7 +22,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     out = df.repartition(*[F.col(c) for c in partition_cols])
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
-    (out.write.mode("overwrite")
+    (out.write.mode("overwrite").options(**(TEXT_OPTIONS if fmt != "parquet" else {}))
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
@@ -27,7 +31,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 
 def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read a written table with the schema and column order of ``like``."""
-    return spark.read.schema(like.schema).format(fmt).load(path).select(*like.columns)
+    opts = TEXT_OPTIONS if fmt != "parquet" else {}
+    return spark.read.schema(like.schema).options(**opts).format(fmt).load(path).select(*like.columns)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
