@@ -26,7 +26,7 @@ def validate_requests(spark: SparkSession, folder: str, out_dir: str | None = No
     out_dir = out_dir or new_output_dir(spark, "validate_requests")
     checked = scoring.validate_requests(_t(spark, folder, "transactions"))
     checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/requests")
-    stored = spark.read.parquet(f"{out_dir}/requests")
+    stored = spark.read.schema(checked.schema).parquet(f"{out_dir}/requests")
     return stored.select("transaction_id", "currency", "device_type", "valid", "reasons")
 
 
