@@ -8,12 +8,14 @@ KM_PER_DEGREE = 111.12
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in km; the inner term is clamped to 1."""
+    """Great-circle distance in km; the inner term is clamped to 1 (null
+    stays null: ``least`` would skip a null argument)."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = F.radians(lat2) - F.radians(lat1)
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    clamped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(clamped))
 
 
 def planar_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -122,7 +122,8 @@ def correlation_matrix(card: DataFrame, columns: list[str] | None = None) -> Dat
     items = []
     for k, (a, b) in enumerate(pairs):
         r = F.try_divide(F.col(f"c{k}"), F.col(f"sa{k}") * F.col(f"sb{k}"))
-        r = F.when((F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+        r = F.when((F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0) & r.isNotNull(),
+                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
         items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
         if a != b:
             items.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
