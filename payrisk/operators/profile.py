@@ -106,28 +106,37 @@ def fraud_by_hour(spark: SparkSession, card: DataFrame) -> DataFrame:
 def correlation_matrix(card: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair over the rows where
     both values are present; null when fewer than 2 rows or a side is
-    constant.  All pairs come from one aggregation pass."""
+    constant.
+
+    One scan: each row yields one (pair, x, y) record per column pair, and a
+    ``groupBy`` over the pairs keeps only sums of centred values (x - mean,
+    y - mean) and the pair's min and max.  Partial aggregation leaves one
+    small row per pair and task before the shuffle.
+    """
     cols = [c for c in (columns or CARD_NUMERIC_COLUMNS) if c in card.columns]
-    x = {c: F.when(~_is_missing(card, c), F.col(c).cast("double")) for c in cols}
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = x[a].isNotNull() & x[b].isNotNull()
-            xa, xb = F.when(both, x[a]), F.when(both, x[b])
-            k = len(pairs)
-            aggs += [F.covar_samp(xa, xb).alias(f"c{k}"), F.stddev_samp(xa).alias(f"sa{k}"),
-                     F.stddev_samp(xb).alias(f"sb{k}")]
-            pairs.append((a, b))
-    agg = card.agg(*aggs)
-    items = []
-    for k, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"c{k}"), F.col(f"sa{k}") * F.col(f"sb{k}"))
-        r = F.when((F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0) & r.isNotNull(),
-                   F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-        items.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        if a != b:
-            items.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
-    return agg.select(F.explode(F.array(*items)).alias("r")).select("r.col_a", "r.col_b", "r.corr")
+    clean = card.select(*[F.when(~_is_missing(card, c), F.col(c).cast("double")).alias(c) for c in cols])
+    means = clean.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    centred = {c: F.col(c) - F.lit(means[c] if means[c] is not None else 0.0) for c in cols}
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    items = [F.struct(F.lit(k).alias("p"), centred[a].alias("x"), centred[b].alias("y"))
+             for k, (a, b) in enumerate(pairs)]
+    long = (clean.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    g = long.groupBy("p").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.min("x").alias("minx"), F.max("x").alias("maxx"),
+        F.min("y").alias("miny"), F.max("y").alias("maxy"))
+    cov = F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")
+    vx = F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")
+    vy = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
+    ok = (F.col("n") >= 2) & (F.col("maxx") > F.col("minx")) & (F.col("maxy") > F.col("miny")) & (vx > 0) & (vy > 0)
+    corr = g.select("p", F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+                    .alias("corr"))
+    names = card.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)] + [(k, b, a) for k, (a, b) in enumerate(pairs) if a != b],
+        "p int, col_a string, col_b string")
+    return names.join(corr, "p", "left").select("col_a", "col_b", "corr")
 
 
 def category_pareto(card: DataFrame) -> DataFrame:

@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
+# Rows one task may sort in a window; larger keys are cut into buckets.
+ROWS_PER_TASK = 2_000_000
+
+
+def buckets_needed(df: DataFrame, part: str, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Buckets per key so that no bucket exceeds ``rows_per_task`` rows
+    (1 when every key fits); one count per key, a small driver-side list."""
+    largest = df.groupBy(part).count().agg(F.max("count")).first()[0] or 0
+    return max(1, -(-largest // rows_per_task))
 
 
 def _bucket_bounds(df: DataFrame, part: str, order: str, buckets: int) -> DataFrame:
@@ -21,14 +30,41 @@ def _bucket_bounds(df: DataFrame, part: str, order: str, buckets: int) -> DataFr
     return df.groupBy(part).agg(F.percentile_approx(order, fracs, 10000).alias("_bounds"))
 
 
+def bucket_of(df: DataFrame, bounds: str, value: str, buckets: int, out: str = "_bk") -> DataFrame:
+    """Add ``out``: how many of the sorted ``bounds`` lie below ``value``.
+
+    A branch-free binary search, one projection per halving step, so it
+    stays inside generated code (a lambda over the bounds would not).
+    """
+    df = df.withColumn(out, F.lit(0))
+    step = 1
+    while step * 2 < buckets:
+        step *= 2
+    while step >= 1:
+        probe = F.try_element_at(F.col(bounds), (F.col(out) + step).cast("int"))
+        df = df.withColumn(out, F.col(out) + F.when(probe < F.col(value), F.lit(step)).otherwise(F.lit(0)))
+        step //= 2
+    return df
+
+
 def running_totals(df: DataFrame, part: str, order: str, sum_cols: list[str],
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """For rows with distinct (``part``, ``order``) values, add ``cum_<c>``:
     the sum of ``c`` over rows of the same ``part`` with ``order`` less than
-    or equal to this row's, for each ``c`` in ``sum_cols``."""
+    or equal to this row's, for each ``c`` in ``sum_cols``.
+
+    ``buckets`` defaults to what the largest key needs; with one bucket the
+    running sum is a plain window per key.
+    """
+    buckets = buckets or buckets_needed(df, part)
+    if buckets == 1:
+        w = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        out = df
+        for c in sum_cols:
+            out = out.withColumn(f"cum_{c}", F.sum(c).over(w))
+        return out
     bounds = _bucket_bounds(df, part, order, buckets)
-    b = (df.join(F.broadcast(bounds), part)
-         .withColumn("_bk", F.size(F.filter("_bounds", lambda x: x < F.col(order)))).drop("_bounds"))
+    b = bucket_of(df.join(F.broadcast(bounds), part), "_bounds", order, buckets).drop("_bounds")
     tot = b.groupBy(part, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     w_off = Window.partitionBy(part).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     off = tot.select(part, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}")
@@ -41,16 +77,20 @@ def running_totals(df: DataFrame, part: str, order: str, sum_cols: list[str],
 
 
 def rank_within(df: DataFrame, part: str, order: str, tie: str,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Add ``_rank``: the exact 0-based rank of each row within ``part`` by
-    (``order``, ``tie``).  ``order`` should be spread (a hash works well)."""
+    (``order``, ``tie``).  ``order`` should be spread (a hash works well).
+    ``buckets`` defaults to what the largest key needs."""
+    buckets = buckets or buckets_needed(df, part)
+    if buckets == 1:
+        return df.withColumn("_rank", (F.row_number().over(Window.partitionBy(part).orderBy(order, tie)) - 1)
+                             .cast("bigint"))
     bounds = _bucket_bounds(df, part, order, buckets)
-    b = (df.join(F.broadcast(bounds), part)
-         .withColumn("_bk", F.size(F.filter("_bounds", lambda x: x < F.col(order)))).drop("_bounds"))
+    b = bucket_of(df.join(F.broadcast(bounds), part), "_bounds", order, buckets).drop("_bounds")
     tot = b.groupBy(part, "_bk").agg(F.count(F.lit(1)).alias("_t"))
     w_off = Window.partitionBy(part).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     off = tot.select(part, "_bk", F.coalesce(F.sum("_t").over(w_off), F.lit(0)).alias("_o"))
     w_in = Window.partitionBy(part, "_bk").orderBy(order, tie)
     return (b.join(F.broadcast(off), [part, "_bk"])
-            .withColumn("_rank", F.row_number().over(w_in) - 1 + F.col("_o"))
+            .withColumn("_rank", (F.row_number().over(w_in) - 1 + F.col("_o")).cast("bigint"))
             .drop("_bk", "_o"))

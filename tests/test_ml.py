@@ -164,3 +164,16 @@ def test_classification_metrics_against_python(spark):
     assert math.isclose(got["weighted avg"].recall, (r0 * 12 + r1 * 8) / 20)
     cm = {(r.label, r.prediction): (r["count"], r.share) for r in evaluation.confusion_matrix(df).collect()}
     assert cm[(1, 0)] == (3, 3 / 8) and cm[(0, 0)] == (10, 10 / 12)
+
+
+def test_bucketed_ranks_and_totals_equal_plain_windows(spark):
+    from payrisk.operators import ranking
+    df = spark.range(0, 5000).select(F.col("id"), (F.col("id") % 3).alias("k"),
+                                     F.xxhash64("id").alias("h"), (F.col("id") % 7).alias("w"))
+    plain = ranking.rank_within(df, "k", "h", "id", buckets=1).select("id", "_rank").toPandas().set_index("id")
+    cut = ranking.rank_within(df, "k", "h", "id", buckets=16).select("id", "_rank").toPandas().set_index("id")
+    assert plain.sort_index().equals(cut.sort_index())
+    agg = df.groupBy("k", F.col("h").alias("v")).agg(F.sum("w").alias("w"))
+    a = ranking.running_totals(agg, "k", "v", ["w"], buckets=1).toPandas().sort_values(["k", "v"]).reset_index(drop=True)
+    b = ranking.running_totals(agg, "k", "v", ["w"], buckets=32).toPandas().sort_values(["k", "v"]).reset_index(drop=True)
+    assert (a.cum_w.to_numpy() == b[a.columns].cum_w.to_numpy()).all()
