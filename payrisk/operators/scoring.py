@@ -39,11 +39,10 @@ def _count_earlier_within(df: DataFrame, key: str, ts_us: str, span_us: int,
     range window per (key, bucket) sees every row that can fall in the frame.
     """
     b = F.floor(F.col(ts_us) / F.lit(span_us))
-    own = df.withColumn("_own", F.lit(True)).withColumn("_bucket", b)
-    ctx = df.withColumn("_own", F.lit(False)).withColumn("_bucket", b + 1)
+    both = df.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+    both = both.withColumns({"_own": F.col("_copy") == 0, "_bucket": b + F.col("_copy")}).drop("_copy")
     w = Window.partitionBy(key, "_bucket").orderBy(ts_us).rangeBetween(-span_us, upper_us)
-    return (own.unionByName(ctx)
-            .withColumn(out, F.count(F.lit(1)).over(w))
+    return (both.withColumn(out, F.count(F.lit(1)).over(w))
             .filter(F.col("_own")).drop("_own", "_bucket"))
 
 
