@@ -108,8 +108,9 @@ RISK_FEATURE_NAMES = ["amount", "hour", "velocity", "avg_amount", "user_total_tx
 def risk_features(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """The ten-number risk vector of each payment with amount and time whose
     user is known, with ``user_id`` and ``created_at`` kept for later steps."""
-    tx = with_velocity(transactions.filter(F.col("amount").isNotNull())
-                       .select("transaction_id", "user_id", "created_at", "amount"))
+    # Velocity counts every payment of the user, with or without an amount.
+    tx = with_velocity(transactions.select("transaction_id", "user_id", "created_at", "amount")) \
+        .filter(F.col("amount").isNotNull())
     u = users.select("user_id", "avg_amount", "total_transactions")
     j = tx.join(u, "user_id", "inner")
     amount = F.col("amount").cast("double")
