@@ -60,6 +60,21 @@ def velocity_1h(transactions: DataFrame) -> DataFrame:
         .select("transaction_id", "user_id", "created_at", F.col("velocity_1h").cast("bigint"))
 
 
+def assign_transaction_ids(requests: DataFrame) -> DataFrame:
+    """Keep a supplied ``transaction_id``; otherwise build
+    ``txn_<yyyyMMddHHmmss>_<last 4 of user_id>`` from the creation time, with
+    ``_2``, ``_3``... appended to the second and later requests that would
+    share an id (in creation time order, then user id)."""
+    base = F.concat(F.lit("txn_"), F.date_format("created_at", "yyyyMMddHHmmss"), F.lit("_"),
+                    F.substring(F.coalesce(F.col("user_id"), F.lit("")), -4, 4))
+    df = requests.withColumn("_base", F.when(F.col("transaction_id").isNull(), base))
+    w = Window.partitionBy("_base").orderBy(F.col("created_at").asc_nulls_last(), F.col("user_id").asc_nulls_last(),
+                                             F.monotonically_increasing_id())
+    n = F.row_number().over(w)
+    generated = F.when(n == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), n.cast("string")))
+    return df.withColumn("transaction_id", F.coalesce(F.col("transaction_id"), generated)).drop("_base")
+
+
 def validate_requests(transactions: DataFrame) -> DataFrame:
     """Read payments as requests, apply defaults and list every failed rule.
 

@@ -202,12 +202,14 @@ def train_models(spark: SparkSession, folder: str, debug: bool = False, sample_n
         card = spark.read.parquet(path)
     split = split_cards(spark, card)
     train = split.filter(F.col("split") == "train")
-    preds = split.select("_rid", F.col("is_fraud").alias("label"), "split")
+    scored = split
     fitted = {}
     for name, (kind, params) in models.CANDIDATES.items():
         clf = models.CardClassifier.fit(kind, train, as_of, **params)
         fitted[name] = clf
-        preds = preds.join(clf.predict(split).select("_rid", F.col("prediction").alias(name)), "_rid")
+        # Each model adds its column to the same rows: one scan, no joins.
+        scored = clf.predict(scored).withColumnRenamed("prediction", name).drop("fraud_probability", "margin")
+    preds = scored.select(F.col("is_fraud").alias("label"), "split", *models.CANDIDATES)
     metrics = evaluation.split_metrics(preds, list(models.CANDIDATES)).cache()
     best = metrics.orderBy(F.col("test_f1").desc(), F.col("model").asc()).first()
     counts = split.groupBy("split").count().collect()

@@ -196,3 +196,11 @@ def test_score_transactions_end_to_end(spark, sf0001, scratch):
     assert all((r.fraud_score >= 70) == r.is_fraud for r in rows)
     fb = scoring_jobs.score_transactions(spark, sf0001, out_dir=scratch + "/score_fb", scorer="fallback")
     assert fb.count() == len(rows)
+
+
+def test_generated_ids_keep_supplied_ones_and_suffix_collisions(spark):
+    t = dt.datetime(2025, 9, 1, 12, 30, 5)
+    rows = [("given", "usr_aaaa1234", t), (None, "usr_bbbb1234", t), (None, "usr_cccc1234", t), (None, "x9", None)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id string, created_at timestamp")
+    got = sorted(r.transaction_id for r in scoring.assign_transaction_ids(df).collect() if r.transaction_id)
+    assert got == ["given", "txn_20250901123005_1234", "txn_20250901123005_1234_2"]
