@@ -154,3 +154,42 @@ def live_scores(transactions: DataFrame, as_of: datetime) -> DataFrame:
             .filter(F.col("fraud_score").isNotNull() & F.col("created_at").isNotNull())
             .filter((F.col("created_at") <= F.lit(as_of)) & (F.lit(as_of) < exp))
             .select("transaction_id", "fraud_score", exp.alias("expires_at")))
+
+
+def refund_summary(refunds: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per merchant with payments: payment count and amount, refunds against
+    them, refunded payments, the amount of succeeded refunds and its share of
+    the payment amount.
+
+    Refunds are aggregated per payment before the join, and refunds whose
+    payment is unknown are ignored.
+    """
+    per_payment = refunds.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("_refunds"),
+        F.sum(F.when(F.col("status") == "succeeded", F.col("amount"))).alias("_refunded"))
+    tx = transactions.filter(F.col("merchant_id").isNotNull()) \
+        .select("transaction_id", "merchant_id", "amount").join(per_payment, "transaction_id", "left")
+    g = tx.groupBy("merchant_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("_paid"),
+        F.coalesce(F.sum("_refunds"), F.lit(0)).alias("refunds"),
+        F.count("_refunds").alias("refunded_payments"),
+        F.coalesce(F.sum("_refunded"), F.lit(0)).alias("_refund_amount"))
+    paid = F.col("_paid").cast("decimal(25,2)")
+    refunded = F.col("_refund_amount").cast("decimal(25,2)")
+    rate = F.round(F.try_divide(refunded * F.lit(100), F.when(paid > 0, paid)), 2).cast("decimal(10,2)")
+    return g.select("merchant_id", F.col("payments").cast("bigint"), paid.alias("payment_amount"),
+                    F.col("refunds").cast("bigint"), F.col("refunded_payments").cast("bigint"),
+                    refunded.alias("refund_amount"), rate.alias("refund_rate"))
+
+
+def dispute_outcomes(disputes: DataFrame) -> DataFrame:
+    """Per chargeback reason (as stored): disputes by status, disputed
+    amount, and the win rate among decided disputes (won / (won + lost))."""
+    s = F.col("status")
+    g = disputes.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("disputes"), F.count_if(s == "open").alias("open"),
+        F.count_if(s == "under_review").alias("under_review"), F.count_if(s == "won").alias("won"),
+        F.count_if(s == "lost").alias("lost"), F.sum("amount").alias("disputed_amount"))
+    decided = F.col("won") + F.col("lost")
+    return g.select("reason", "disputes", "open", "under_review", "won", "lost", "disputed_amount",
+                    F.when(decided > 0, F.col("won") / decided).alias("win_rate"))

@@ -57,3 +57,11 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def live_scores(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return payments.live_scores(_t(spark, folder, "transactions"), as_of)
+
+
+def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.refund_summary(_t(spark, folder, "refunds"), _t(spark, folder, "transactions"))
+
+
+def dispute_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.dispute_outcomes(_t(spark, folder, "disputes"))
