@@ -79,12 +79,13 @@ def user_risk_state(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_
 
 
 def route_events(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
-    """Publish one message per payment to a file sink per topic; messages
-    already delivered (same key) are not delivered again on a re-run."""
+    """Publish one message per payment to a file sink per topic
+    (``messages/topic=<topic>``); messages already delivered (same key) are
+    not delivered again on a re-run."""
     sink = sink or new_output_dir(spark, "route_events")
     msgs = publish.route_events(_t(spark, folder, "transactions"))
-    append_new_by_key(spark, msgs, f"{sink}/messages", ["key"], f"{sink}/staging")
-    return spark.read.parquet(f"{sink}/messages").select("topic", "key", "value")
+    append_new_by_key(spark, msgs, f"{sink}/messages", ["key"], f"{sink}/staging", partition_by=["topic"])
+    return spark.read.schema(msgs.schema).parquet(f"{sink}/messages").select("topic", "key", "value")
 
 
 def transaction_documents(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
@@ -135,7 +136,8 @@ def score_transactions(spark: SparkSession, folder: str, out_dir: str | None = N
     score_payments(tx, users, scorer=scorer).write.mode("overwrite").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     scoring.explode_fraud_events(scored).write.mode("overwrite").parquet(f"{out_dir}/fraud_events")
-    append_new_by_key(spark, publish.route_events(scored), f"{out_dir}/messages", ["key"], f"{out_dir}/staging_m")
+    append_new_by_key(spark, publish.route_events(scored), f"{out_dir}/messages", ["key"], f"{out_dir}/staging_m",
+                      partition_by=["topic"])
     publish.transaction_documents(scored).write.mode("overwrite").parquet(f"{out_dir}/documents")
     append_new_by_key(spark, publish.audit_log(scored), f"{out_dir}/audit", ["transaction_id"], f"{out_dir}/staging_a")
     graph.fraud_edges(scored).write.mode("overwrite").parquet(f"{out_dir}/fraud_edges")

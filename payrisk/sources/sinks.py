@@ -43,7 +43,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_new_by_key(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                      staging_path: str, fmt: str = "parquet") -> DataFrame:
+                      staging_path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
 
     The new rows are first written to ``staging_path`` (a folder of this
@@ -58,5 +58,8 @@ def append_new_by_key(spark: SparkSession, df: DataFrame, path: str, keys: list[
         new_rows = df.join(stored, on=keys, how="left_anti")
     new_rows.write.mode("overwrite").format(fmt).save(staging_path)
     staged = spark.read.schema(df.schema).format(fmt).load(staging_path)
-    staged.write.mode("append").format(fmt).save(path)
+    writer = staged.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return staged

@@ -131,3 +131,9 @@ def test_read_store_ranges_lose_nothing(spark, sf0001):
         snap = etl.read_store(spark, sf0001, parts=parts)
         src = read_table(spark, sf0001, "transactions")
         assert snap.count() == src.count() and snap.exceptAll(src).count() == 0
+
+
+def test_scheduled_etl_loads_the_given_day(spark, sf0001, scratch):
+    rec = etl.run_daily_etl(spark, sf0001, run_date=dt.date(2025, 9, 20), fact_path=scratch + "/fact").collect()
+    assert len(rec) == 1 and str(rec[0].date) == "2025-09-20"
+    assert rec[0].lost_count == rec[0].source_count - rec[0].loaded_count
