@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from payrisk.operators.cards import add_model_inputs
 
 FLOATS = (T.DoubleType, T.FloatType)
+BROADCAST_VOCABULARY = 100_000
 
 
 def vocabulary(fit: DataFrame, col: str) -> list[str]:
@@ -102,7 +103,9 @@ def label_encode(df: DataFrame, cols: list[str], fit: DataFrame | None = None) -
         mode = mode_of(fit, c)
         lut = spark.createDataFrame([(v, i) for i, v in enumerate(vocab)], f"_v string, _code_{c} int")
         mode_code = vocab.index(mode) if mode is not None else 0
-        out = out.join(F.broadcast(lut), out[c] == lut["_v"], "left").drop("_v")
+        # Broadcast only a vocabulary of known, small size; larger ones are joined by shuffle.
+        lut = F.broadcast(lut) if len(vocab) <= BROADCAST_VOCABULARY else lut
+        out = out.join(lut, out[c] == lut["_v"], "left").drop("_v")
         out = out.withColumn(f"_unseen_{c}", F.col(c).isNotNull() & F.col(f"_code_{c}").isNull())
         out = out.withColumn(f"{c}_code", F.when(F.col(c).isNull(), 0)
                              .otherwise(F.coalesce(F.col(f"_code_{c}"), F.lit(mode_code))).cast("int"))

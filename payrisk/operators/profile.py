@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from payrisk.functions.timeparse import parse_card_time
 from payrisk.operators.cards import add_model_inputs
+from payrisk.operators.ranking import exact_quantiles
 from payrisk.schemas import CARD_NUMERIC_COLUMNS
 
 FLOAT_TYPES = (T.DoubleType, T.FloatType)
@@ -34,10 +35,12 @@ def describe_columns(card: DataFrame, numeric: list[str] | None = None) -> DataF
         .select("r.*").filter(F.col("x").isNotNull() & ~F.isnan("x"))
     num = num_long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), F.percentile("x", [0.25, 0.5, 0.75]).alias("_q"), F.max("x").alias("max"))
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    quart = exact_quantiles(num_long, "column_name", "x", [0.25, 0.5, 0.75])
+    num = num.join(quart, "column_name", "left")
     num = num.select("column_name", F.lit("numeric").alias("kind"), F.col("count").cast("bigint"), "mean",
                      F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                     F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max",
+                     F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max",
                      F.lit(None).cast("bigint").alias("distinct_count"), F.lit(None).cast("string").alias("top"),
                      F.lit(None).cast("bigint").alias("freq"))
     txt_long = card.select(F.explode(F.array(*[

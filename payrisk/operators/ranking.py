@@ -94,3 +94,34 @@ def rank_within(df: DataFrame, part: str, order: str, tie: str,
     return (b.join(F.broadcast(off), [part, "_bk"])
             .withColumn("_rank", (F.row_number().over(w_in) - 1 + F.col("_o")).cast("bigint"))
             .drop("_bk", "_o"))
+
+
+def exact_quantiles(values: DataFrame, part: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles per ``part`` by linear interpolation at rank
+    ``(n - 1) x p`` of the sorted non-null values (one output column
+    ``q<i>`` per probability).
+
+    Values are counted per distinct value, running totals give each value's
+    rank range, and the values at the two ranks around each target are
+    picked by an equi-join on ``part`` with the small table of targets: no
+    task ever holds all values of a part.
+    """
+    counts = values.groupBy(part, value).agg(F.count(F.lit(1)).alias("_k"))
+    ranked = running_totals(counts, part, value, ["_k"])
+    n = counts.groupBy(part).agg(F.sum("_k").alias("_n"))
+    targets = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1) * F.lit(p)
+        targets.append(F.struct(F.lit(i).alias("_i"), F.floor(pos).cast("bigint").alias("_lo"),
+                                (pos - F.floor(pos)).alias("_frac")))
+    t = n.select(part, "_n", F.explode(F.array(*targets)).alias("t")).select(part, "_n", "t.*")
+    t = t.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n") - 1))
+    first = F.col("cum__k") - F.col("_k")
+    j = ranked.join(F.broadcast(t), part)
+    at_lo = (first <= F.col("_lo")) & (F.col("_lo") < F.col("cum__k"))
+    at_hi = (first <= F.col("_hi")) & (F.col("_hi") < F.col("cum__k"))
+    picked = j.filter(at_lo | at_hi).groupBy(part, "_i", "_frac").agg(
+        F.max(F.when(at_lo, F.col(value))).alias("_vlo"), F.max(F.when(at_hi, F.col(value))).alias("_vhi"))
+    q = picked.select(part, "_i", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_q"))
+    return q.groupBy(part).pivot("_i", list(range(len(probs)))).agg(F.first("_q")) \
+        .select(part, *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])

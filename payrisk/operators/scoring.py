@@ -68,8 +68,8 @@ def assign_transaction_ids(requests: DataFrame) -> DataFrame:
     base = F.concat(F.lit("txn_"), F.date_format("created_at", "yyyyMMddHHmmss"), F.lit("_"),
                     F.substring(F.coalesce(F.col("user_id"), F.lit("")), -4, 4))
     df = requests.withColumn("_base", F.when(F.col("transaction_id").isNull(), base))
-    w = Window.partitionBy("_base").orderBy(F.col("created_at").asc_nulls_last(), F.col("user_id").asc_nulls_last(),
-                                             F.monotonically_increasing_id())
+    tie = F.xxhash64(*[F.col(c) for c in requests.columns])
+    w = Window.partitionBy("_base").orderBy(F.col("created_at").asc_nulls_last(), F.col("user_id").asc_nulls_last(), tie)
     n = F.row_number().over(w)
     generated = F.when(n == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), n.cast("string")))
     return df.withColumn("transaction_id", F.coalesce(F.col("transaction_id"), generated)).drop("_base")

@@ -164,3 +164,14 @@ def test_approx_daily_uniques_within_ten_percent(spark, sf001):
         e = exact[r.date]
         assert abs(r.approx_unique_users - e.u) <= 0.1 * e.u and r.approx_unique_users >= 1
         assert abs(r.approx_unique_merchants - e.m) <= 0.1 * e.m
+
+
+def test_exact_quantiles_against_numpy(spark):
+    from payrisk.operators.ranking import exact_quantiles
+    rows = [("a", float(v)) for v in [5, 1, 1, 3, 9, 9, 9, 2]] + [("b", 4.0)] + [("c", float(v)) for v in range(1000)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r.k: (r.q0, r.q1, r.q2) for r in exact_quantiles(df, "k", "x", [0.25, 0.5, 0.99]).collect()}
+    for k in "abc":
+        xs = [x for kk, x in rows if kk == k]
+        exp = tuple(float(np.quantile(xs, p)) for p in (0.25, 0.5, 0.99))
+        assert all(math.isclose(a, b) for a, b in zip(got[k], exp)), k
