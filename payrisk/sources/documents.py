@@ -22,9 +22,10 @@ def flatten_disputes(disputes: DataFrame) -> DataFrame:
         F.explode_outer("evidence").alias("evidence_key", "evidence_value"))
 
 
-def read_documents(spark, path: str, schema=None) -> DataFrame:
-    """Read JSON documents (one per line) with an optional declared schema."""
-    reader = spark.read
+def read_documents(spark, path: str, schema=None, options: dict | None = None) -> DataFrame:
+    """Read JSON documents (one per line) with an optional declared schema
+    and reader options (for example the documents' timestamp format)."""
+    reader = spark.read.options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

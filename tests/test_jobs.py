@@ -8,13 +8,14 @@ from payrisk.operators import models
 from payrisk.plans import marts as mart_jobs
 from payrisk.plans import ml as ml_jobs
 from payrisk.sources import documents
+from payrisk.sources.sinks import TEXT_OPTIONS
 from payrisk.sources.tables import read_table
 
 
 def test_documents_round_trip_through_json(spark, sf0001, scratch):
     disputes = read_table(spark, sf0001, "disputes")
-    disputes.write.json(scratch + "/disputes")
-    back = documents.read_documents(spark, scratch + "/disputes", disputes.schema)
+    disputes.write.options(**TEXT_OPTIONS).json(scratch + "/disputes")
+    back = documents.read_documents(spark, scratch + "/disputes", disputes.schema, TEXT_OPTIONS)
     flat = documents.flatten_disputes(back)
     orig = documents.flatten_disputes(disputes)
     assert flat.exceptAll(orig).count() == 0 and orig.exceptAll(flat).count() == 0
