@@ -164,7 +164,7 @@ def grid_search(spark: SparkSession, folder: str, folds: int = 3, as_of: date =
                                     F.col("is_fraud").cast("double").alias("_y"), "fold").write.parquet(path)
     vec = spark.read.parquet(path)
     n_fit = vec.count() * (folds - 1) / folds
-    lr = LogisticRegression(featuresCol="_vec", labelCol="_y", elasticNetParam=0.0, standardization=False, tol=1e-6)
+    lr = LogisticRegression(featuresCol="_vec", labelCol="_y", elasticNetParam=0.0, standardization=False, tol=1e-4)
     grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n_fit) for c in GRID_C]) \
         .addGrid(lr.maxIter, GRID_ITER).build()
     cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, foldCol="fold", numFolds=folds, parallelism=4,

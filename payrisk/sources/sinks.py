@@ -11,17 +11,22 @@ TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      sort_cols: list[str] | None = None, fmt: str = "parquet") -> None:
+                      sort_cols: list[str] | None = None, fmt: str = "parquet", tasks: int | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite), so re-running
     a date replaces that date and leaves the others untouched.
 
-    Rows are clustered by partition values before the write so each task
-    writes few files, and sorted within each file by ``sort_cols``.
+    Rows are range-partitioned on the partition columns followed by
+    ``sort_cols`` (or a row hash), so a large date is spread over many
+    writing tasks in contiguous slices instead of landing in one task, and
+    each file is sorted by ``sort_cols``.
     """
-    out = df.repartition(*[F.col(c) for c in partition_cols])
+    spark = df.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tail = [F.col(c).asc_nulls_last() for c in sort_cols] if sort_cols else [F.xxhash64(*df.columns)]
+    out = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in partition_cols], *tail)
     if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+        out = out.sortWithinPartitions(*partition_cols, *[F.col(c).asc_nulls_last() for c in sort_cols])
     (out.write.mode("overwrite").options(**(TEXT_OPTIONS if fmt != "parquet" else {}))
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
