@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,20 +36,22 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for intermediate tables and outputs.
+    """The cluster-shared folder for outputs, checkpoints and saved models.
 
-    It is the session's checkpoint folder.  Only when none is configured
-    (local runs and tests) a fresh temporary folder is created and set.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, which
+    stays the same across applications (Spark's own checkpoint folder adds
+    a per-application suffix).  Without that setting, the checkpoint folder
+    set on the context is used; only when neither exists (local runs and
+    tests) a fresh temporary folder is created and set.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if not current:
-        conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
+    conf = spark.conf.get("spark.checkpoint.dir", None)
+    if conf:
+        if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(conf)
-            current = spark.sparkContext.getCheckpointDir()
+        return conf.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
     if not current:
-        local = tempfile.mkdtemp(prefix="payrisk-")
-        spark.sparkContext.setCheckpointDir(local)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="payrisk-"))
         current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/")
 
@@ -58,7 +59,4 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run's output."""
     base = shared_dir(spark)
-    path = f"{base}/payrisk-out/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    return path
+    return f"{base}/payrisk-out/{name}-{uuid.uuid4().hex[:12]}"
