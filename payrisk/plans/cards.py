@@ -30,6 +30,9 @@ def coerce_types(spark: SparkSession, folder: str, out_dir: str | None = None) -
     before = raw.agg(*cards.fraud_totals(raw)).withColumn("stage", F.lit("before"))
     after = cast.agg(*cards.fraud_totals(cast)).withColumn("stage", F.lit("after"))
     before.unionByName(after).write.mode("overwrite").parquet(f"{out_dir}/totals")
+    totals = {r["stage"]: (r["rows"], r["frauds"]) for r in spark.read.parquet(f"{out_dir}/totals").collect()}
+    if totals["before"] != totals["after"]:
+        raise ValueError(f"casting changed the row or fraud totals: {totals}")
     return cast.select("trans_num", "trans_date_trans_time", "dob", "amt", "lat", "long", "merch_lat",
                        "merch_long", "zip", "city_pop", "is_fraud", "unix_time", "cc_num", "category")
 
