@@ -216,12 +216,13 @@ def train_models(spark: SparkSession, folder: str, debug: bool = False, sample_n
     sizes = {r["split"]: r["count"] for r in counts}
     frauds = split.agg(F.avg((F.col("is_fraud") == 1).cast("double"))).first()[0] or 0.0
     reg = registry(spark)
-    run_id = models.record_run(spark, f"{reg}/runs", best["model"],
-                               {"model": best["model"], **models.CANDIDATES[best["model"]][1],
-                                "train_accuracy": best["train_accuracy"], "test_accuracy": best["test_accuracy"],
-                                "train_f1": best["train_f1"]},
-                               best["test_f1"], sizes.get("train", 0), sizes.get("test", 0), frauds)
+    run_id = models.new_run_id()
     fitted[best["model"]].save(f"{reg}/{run_id}")
+    params = {"model": best["model"], **models.CANDIDATES[best["model"]][1],
+              "train_accuracy": best["train_accuracy"], "test_accuracy": best["test_accuracy"],
+              "train_f1": best["train_f1"]}
+    models.record_run(spark, f"{reg}/runs", run_id, best["model"], params, best["test_f1"],
+                      sizes.get("train", 0), sizes.get("test", 0), frauds)
     out = metrics.withColumn("selected", F.col("model") == F.lit(best["model"]))
     rows = out.collect()
     metrics.unpersist()
