@@ -309,13 +309,9 @@ def decide_status(scored: DataFrame, score_col: str = "fraud_score") -> DataFram
     )
 
 
-def explode_fraud_events(transactions: DataFrame) -> DataFrame:
-    """Rule events of each fraud payment: large amount and high velocity."""
-    # Velocity counts all of a user's payments, frauds or not.
-    vel_all = with_velocity(transactions.select("transaction_id", "user_id", "created_at")) \
-        .select("transaction_id", "velocity_1h")
-    fraud = transactions.filter(F.col("is_fraud")).select("transaction_id", "amount") \
-        .join(vel_all, "transaction_id", "left")
+def rule_events(scored: DataFrame, velocity: str = "velocity_1h") -> DataFrame:
+    """The rule events of fraud rows that carry their amount and velocity:
+    amount over 500 and velocity of 5 or more, each with JSON details."""
     ev_type = T.StructType([
         T.StructField("rule_triggered", T.StringType()), T.StructField("severity", T.StringType()),
         T.StructField("score_contribution", T.IntegerType()), T.StructField("details", T.StringType())])
@@ -323,12 +319,22 @@ def explode_fraud_events(transactions: DataFrame) -> DataFrame:
         F.lit("amount_threshold_exceeded").alias("rule_triggered"), F.lit("high").alias("severity"),
         F.lit(30).alias("score_contribution"),
         F.to_json(F.struct(F.col("amount").alias("amount"))).alias("details")))
-    vel_ev = F.when(F.col("velocity_1h") >= 5, F.struct(
+    vel_ev = F.when(F.col(velocity) >= 5, F.struct(
         F.lit("velocity_check_failed").alias("rule_triggered"), F.lit("critical").alias("severity"),
         F.lit(35).alias("score_contribution"),
-        F.to_json(F.struct(F.col("velocity_1h").alias("velocity"))).alias("details")))
+        F.to_json(F.struct(F.col(velocity).alias("velocity"))).alias("details")))
     evs = F.array_compact(F.array(amount_ev.cast(ev_type), vel_ev.cast(ev_type)))
-    return fraud.select("transaction_id", F.inline(evs))
+    return scored.filter(F.col("is_fraud")).select("transaction_id", F.inline(evs))
+
+
+def explode_fraud_events(transactions: DataFrame) -> DataFrame:
+    """Rule events of each fraud payment: large amount and high velocity."""
+    # Velocity counts all of a user's payments, frauds or not.
+    vel_all = with_velocity(transactions.select("transaction_id", "user_id", "created_at")) \
+        .select("transaction_id", "velocity_1h")
+    fraud = transactions.filter(F.col("is_fraud")).select("transaction_id", "amount", "is_fraud") \
+        .join(vel_all, "transaction_id", "left")
+    return rule_events(fraud)
 
 
 def user_risk_state(transactions: DataFrame, as_of: datetime, expiry_hours: int = 24) -> DataFrame:
