@@ -36,7 +36,7 @@ def coerce_types(card: DataFrame) -> DataFrame:
     return card.withColumns(exprs)
 
 
-def fraud_totals(card: DataFrame, label: str = "is_fraud") -> Column:
+def fraud_totals(card: DataFrame, label: str = "is_fraud") -> list[Column]:
     """Aggregate expressions for the row and fraud totals of a card frame."""
     return [F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds")]
 

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import cards, encoding, evaluation, knn, models, sampling
 from payrisk.operators.encoding import CardFeatureModel
-from payrisk.plans.cards import CARD_KEEP
 from payrisk.plans.common import DEFAULT_AS_OF_DATE
 from payrisk.session import new_output_dir, shared_dir, use_utc
 from payrisk.sources import feed
@@ -286,7 +285,3 @@ def prediction_records(spark: SparkSession, folder: str, time_unit: str = "ms")
     return cards.prediction_records(pred, time_unit).select(
         "message_id", "row_index", "trans_num", "cc_num", "category", "amt", "is_fraud",
         "trans_date_trans_time", "prediction", "created_at")
-
-
-def insert_keep_columns() -> list[str]:
-    return list(CARD_KEEP)
