@@ -44,3 +44,9 @@ def sf0001(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="payrisk-test-")
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_folder(request, data_root):
+    """The sample tables and the copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, request.param)

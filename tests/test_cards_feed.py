@@ -82,8 +82,8 @@ def test_decode_and_validate_feed(spark):
     assert "missing_trans_num" in checked[(5, 0)].reasons
 
 
-def test_decode_feed_against_python(spark, sf001):
-    fm = read_table(spark, sf001, "feed_messages")
+def test_decode_feed_against_python(spark, any_folder):
+    fm = read_table(spark, any_folder, "feed_messages")
     expected = set()
     bad = set()
     for r in fm.collect():
@@ -110,23 +110,26 @@ def _py_words(text):
     return [w.lower() for w in re.findall(r"[^\W_]+", text)]
 
 
-def test_text_descriptors_against_python(spark, sf001):
-    conv = read_table(spark, sf001, "conversations")
+def _null_safe(row):
+    return tuple((x is None, x if x is not None else 0) for x in row)
+
+
+def test_text_descriptors_against_python(spark, any_folder):
+    conv = read_table(spark, any_folder, "conversations")
     pos, neg, ref = ["good", "great", "thanks"], ["bad", "error"], ["sorry", "cannot", "i am unable"]
-    got = {(r.conv_id, r.turn): r for r in monitoring.text_descriptors(conv, pos, neg, ref).collect()}
-    n = 0
+    got = [(r.conv_id, r.turn, r.length, r.words, r.sentiment, r.refusal)
+           for r in monitoring.text_descriptors(conv, pos, neg, ref).collect()]
+    expected = []
     for r in conv.filter(F.col("role") == "assistant").collect():
-        g = got[(r.conv_id, r.turn)]
         if r.text is None:
-            assert g.length is None and g.refusal is None
+            expected.append((r.conv_id, r.turn, None, None, None, None))
             continue
         words = _py_words(r.text)
         joined = " " + " ".join(words) + " "
-        assert g.length == len(r.text) and g.words == len(words)
-        assert g.sentiment == sum(w in pos for w in words) - sum(w in neg for w in words)
-        assert g.refusal == any(f" {p} " in joined for p in ref)
-        n += 1
-    assert n == len(got)
+        expected.append((r.conv_id, r.turn, len(r.text), len(words),
+                         sum(w in pos for w in words) - sum(w in neg for w in words),
+                         any(f" {p} " in joined for p in ref)))
+    assert sorted(got, key=_null_safe) == sorted(expected, key=_null_safe) and expected
 
 
 def test_made_up_refusal_phrases(spark):
@@ -141,16 +144,16 @@ def test_made_up_refusal_phrases(spark):
     assert not got[3].refusal and got[4].refusal is None and len(got) == 4
 
 
-def test_insert_new_only_first_write_wins(spark, sf001, scratch):
+def test_insert_new_only_first_write_wins(spark, any_folder, scratch):
     store = scratch + "/cards"
-    first = card_jobs.insert_new_only(spark, sf001, store=store)
-    pdf = read_table(spark, sf001, "card_transactions").toPandas()
+    first = card_jobs.insert_new_only(spark, any_folder, store=store)
+    pdf = read_table(spark, any_folder, "card_transactions").toPandas()
     expected = pdf[pdf.trans_num.notna()].drop_duplicates("trans_num", keep="first")
     got = first.toPandas().set_index("trans_num").sort_index()
     exp = expected.set_index("trans_num")[got.columns].sort_index()
     assert len(got) == len(exp)
     pd.testing.assert_frame_equal(got, exp, check_dtype=False)
-    again = card_jobs.insert_new_only(spark, sf001, store=store)
+    again = card_jobs.insert_new_only(spark, any_folder, store=store)
     assert again.count() == 0
     assert spark.read.parquet(store).count() == len(exp)
 

@@ -3,6 +3,7 @@ checked against pandas and NumPy brute force."""
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,14 @@ from payrisk.sources.tables import read_table
 CUT = dt.datetime(2025, 10, 1)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def card(spark, sf001):
-    return read_table(spark, sf001, "card_transactions")
+def card(spark, folder):
+    return read_table(spark, folder, "card_transactions")
 
 
 @pytest.fixture(scope="module")
@@ -141,8 +147,8 @@ def test_feature_histograms_cover_every_value(card):
     assert exp.to_dict() == got.to_dict()
 
 
-def test_approx_amount_quantiles_within_error(spark, sf001):
-    tx = read_table(spark, sf001, "transactions")
+def test_approx_amount_quantiles_within_error(spark, folder):
+    tx = read_table(spark, folder, "transactions")
     pdf = tx.filter(F.col("amount").isNotNull()).select("currency", F.col("amount").cast("double")).toPandas()
     for r in marts.approx_amount_quantiles(tx).collect():
         g = pdf[pdf.currency.isna()] if r.currency is None else pdf[pdf.currency == r.currency]
@@ -156,8 +162,8 @@ def test_approx_amount_quantiles_within_error(spark, sf001):
             assert np.isclose(g.amount, v).any()
 
 
-def test_approx_daily_uniques_within_ten_percent(spark, sf001):
-    fact = marts.fact_rows(*(read_table(spark, sf001, n) for n in ("transactions", "users", "merchants")))
+def test_approx_daily_uniques_within_ten_percent(spark, folder):
+    fact = marts.fact_rows(*(read_table(spark, folder, n) for n in ("transactions", "users", "merchants")))
     exact = {r.date: r for r in fact.groupBy(F.to_date("created_at").alias("date")).agg(
         F.countDistinct("user_id").alias("u"), F.countDistinct("merchant_id").alias("m")).collect()}
     for r in marts.approx_daily_uniques(fact).collect():

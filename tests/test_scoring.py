@@ -92,8 +92,8 @@ def python_fallback(pdf, threshold=70, expiry=dt.timedelta(hours=24)):
     return out
 
 
-def test_fallback_matches_sequential_fold(spark, sf001):
-    risk = scoring.risk_features(read_table(spark, sf001, "transactions"), read_table(spark, sf001, "users"))
+def test_fallback_matches_sequential_fold(spark, any_folder):
+    risk = scoring.risk_features(read_table(spark, any_folder, "transactions"), read_table(spark, any_folder, "users"))
     pts = scoring.fallback_points(F.col("amount"), F.col("hour"), F.col("velocity"), F.col("avg_amount"))
     pdf = risk.select("transaction_id", "user_id", "created_at", pts.alias("rule_points")).toPandas()
     expected = python_fallback(pdf)
@@ -116,8 +116,8 @@ def python_risk_state(pdf, as_of, expiry=dt.timedelta(hours=24)):
 
 
 @pytest.mark.parametrize("as_of", [dt.datetime(2025, 11, 1), dt.datetime(2025, 10, 15, 12), dt.datetime(2025, 9, 20, 3)])
-def test_user_risk_state_matches_sequential_fold(spark, sf001, as_of):
-    tx = read_table(spark, sf001, "transactions")
+def test_user_risk_state_matches_sequential_fold(spark, any_folder, as_of):
+    tx = read_table(spark, any_folder, "transactions")
     fr = tx.filter(F.col("is_fraud") & F.col("user_id").isNotNull() & (F.col("created_at") <= F.lit(as_of)))
     pdf = fr.select("user_id", "created_at").toPandas()
     expected = python_risk_state(pdf, pd.Timestamp(as_of))
@@ -125,8 +125,8 @@ def test_user_risk_state_matches_sequential_fold(spark, sf001, as_of):
     assert got == expected
 
 
-def test_explode_fraud_events(spark, sf001):
-    tx = read_table(spark, sf001, "transactions")
+def test_explode_fraud_events(spark, any_folder):
+    tx = read_table(spark, any_folder, "transactions")
     vel = {r.transaction_id: r.velocity_1h for r in scoring.velocity_1h(tx).collect()}
     expected = set()
     for r in tx.filter(F.col("is_fraud")).select("transaction_id", "amount").collect():
