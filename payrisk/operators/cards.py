@@ -160,10 +160,11 @@ def previous_day_kpis(rows: DataFrame) -> DataFrame:
                     F.coalesce(F.col("fraud_amount"), F.lit(0.0)).cast("double").alias("fraud_amount"))
 
 
-def load_card_history(raw: DataFrame) -> DataFrame:
+def load_card_history(raw: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Shape raw card rows for the card store: known columns only, in the
     declared order and types, times and dates parsed strictly, card number
-    kept as text; other values unchanged (no trimming or NaN conversion)."""
+    kept as text; other values unchanged (no trimming or NaN conversion).
+    ``carry`` names extra columns to keep as they are (a row identity)."""
     present = set(raw.columns)
     out = []
     for f in CARD_TRANSACTIONS.fields:
@@ -177,7 +178,7 @@ def load_card_history(raw: DataFrame) -> DataFrame:
         else:
             c = c.cast(f.dataType)
         out.append(c.alias(f.name))
-    return raw.select(*out)
+    return raw.select(*out, *(carry or []))
 
 
 def first_per_key(batch: DataFrame, key: str, order_cols: list[str], keep: list[str]) -> DataFrame:

@@ -185,7 +185,8 @@ def load_cards(spark: SparkSession, source: str, folder_or_path: str) -> DataFra
     """The card data for training: a table folder, or a card CSV file shaped
     like the card store."""
     if source == "csv":
-        return sampling.with_row_id(read_csv(spark, folder_or_path), row_index=False)
+        raw = sampling.with_row_id(read_csv(spark, folder_or_path), row_index=False)
+        return cards.load_card_history(raw, carry=["_rid"])
     return cards_with_ids(spark, folder_or_path)
 
 

@@ -60,3 +60,10 @@ def test_training_registry_and_prediction(spark, sf0001, scratch):
         sorted((p.message_id, p.row_index, p.prediction) for p in pred)
     assert spark.read.parquet(out_dir + "/store").count() == store.count()
     assert os.path.isdir(out_dir + "/alerts")
+
+
+def test_training_from_a_card_csv_file(spark, sf0001, scratch):
+    card = read_table(spark, sf0001, "card_transactions")
+    card.write.option("header", "true").csv(scratch + "/cards_csv")
+    result = ml_jobs.train_models(spark, scratch + "/cards_csv", source="csv").collect()
+    assert len(result) == len(models.CANDIDATES) and sum(r.selected for r in result) == 1
