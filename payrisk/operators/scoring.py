@@ -248,21 +248,28 @@ def _fold_counter(batches: Iterator[pd.DataFrame], threshold: int, expiry_us: in
                             "score": score, "is_fraud": fraud})
 
 
-def fallback_score(risk: DataFrame, threshold: int = 70, expiry_hours: int = 24) -> DataFrame:
+def fallback_score(risk: DataFrame, threshold: int = 70, expiry_hours: int = 24,
+                   rows_per_task: int = 2_000_000) -> DataFrame:
     """The service's no-model score: rule points plus the user's live fraud
     counter, which earlier verdicts feed back; not capped.
 
     Rows of a user are folded in (time, id) order.  A fraud verdict raises
     the counter and renews its expiry; a row at or past the expiry sees 0.
     A pause of ``expiry_hours`` between a user's rows always resets the
-    counter, so runs between such pauses are independent and are spread
-    over tasks; inside a run the fold is sequential by nature.
+    counter, so runs between such pauses are independent.  When some user
+    has more than ``rows_per_task`` rows, users are cut into such runs and
+    the runs are spread over tasks; inside a run the fold is sequential by
+    nature.
     """
     expiry_us = expiry_hours * HOUR_US
     pts = fallback_points(F.col("amount"), F.col("hour"), F.col("velocity"), F.col("avg_amount"))
     df = risk.select("transaction_id", "user_id", F.unix_micros("created_at").alias("_us"),
                      pts.cast("int").alias("rule_points"))
-    df = _segment_key(df, "user_id", "_us", expiry_us)
+    largest = df.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    if largest > rows_per_task:
+        df = _segment_key(df, "user_id", "_us", expiry_us)
+    else:
+        df = df.withColumn("_seg", F.lit(0).cast("bigint"))
     df = (df.repartition("user_id", "_seg")
           .sortWithinPartitions("user_id", "_seg", "_us", "transaction_id"))
     return df.mapInPandas(lambda it: _fold_counter(it, threshold, expiry_us), FALLBACK_SCHEMA)

@@ -204,3 +204,10 @@ def test_generated_ids_keep_supplied_ones_and_suffix_collisions(spark):
     df = spark.createDataFrame(rows, "transaction_id string, user_id string, created_at timestamp")
     got = sorted(r.transaction_id for r in scoring.assign_transaction_ids(df).collect() if r.transaction_id)
     assert got == ["given", "txn_20250901123005_1234", "txn_20250901123005_1234_2"]
+
+
+def test_fallback_with_runs_cut_at_pauses_matches_whole_users(spark, any_folder):
+    risk = scoring.risk_features(read_table(spark, any_folder, "transactions"), read_table(spark, any_folder, "users"))
+    whole = {r.transaction_id: (r.base_risk, r.score) for r in scoring.fallback_score(risk).collect()}
+    runs = {r.transaction_id: (r.base_risk, r.score) for r in scoring.fallback_score(risk, rows_per_task=1).collect()}
+    assert whole == runs
