@@ -38,14 +38,17 @@ def coerce_types(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def haversine_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle distance in km between each cardholder's home and the merchant."""
     return cards.haversine_distance(card_table(spark, folder))
 
 
 def planar_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat-earth home-to-merchant distance at 111.12 km per degree, with the notebook's literal variant."""
     return cards.planar_distance(card_table(spark, folder))
 
 
 def customer_age(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    """Cardholder age in whole years at ``as_of`` and the calendar-year variant."""
     return cards.customer_age(card_table(spark, folder), as_of)
 
 
@@ -54,6 +57,7 @@ def time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Card-number length and six-digit issuer prefix of each card transaction."""
     return cards.card_features(card_table(spark, folder))
 
 

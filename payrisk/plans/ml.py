@@ -48,20 +48,24 @@ def split_cards(spark: SparkSession, card: DataFrame, test_share: float = 0.2, s
 
 
 def stratified_split(spark: SparkSession, folder: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded 80/20 train-test split with exact per-class counts."""
     return sampling.stratified_split(cards_with_ids(spark, folder), "is_fraud", test_share, seed) \
         .select("trans_num", "is_fraud", "split")
 
 
 def stratified_sample(spark: SparkSession, folder: str, n: int = 20000, seed: int = 42) -> DataFrame:
+    """Exact-size seeded sample of n card rows that keeps the fraud share."""
     return sampling.stratified_sample(cards_with_ids(spark, folder), n, "is_fraud", seed) \
         .select("trans_num", "trans_date_trans_time", "cc_num", "category", "amt", "is_fraud")
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot merchant category over a sorted vocabulary, first value dropped."""
     return encoding.one_hot_encode(read_table(spark, folder, "card_transactions"))
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount, city population and coordinates standardised by mean and population std."""
     return encoding.standard_scale(read_table(spark, folder, "card_transactions"), ["amt", "city_pop", "lat", "long"])
 
 
@@ -76,14 +80,17 @@ def label_encode(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing category and gender filled with the most frequent value."""
     return encoding.impute_mode(read_table(spark, folder, "card_transactions"), ["category", "gender"])
 
 
 def impute_knn(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing numbers filled with the mean of the five nearest rows (exact search)."""
     return knn.impute_knn(cards_with_ids(spark, folder))
 
 
 def feature_transform(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF_DATE) -> DataFrame:
+    """The fitted feature vector of each card row: one-hot category and scaled numbers."""
     return encoding.feature_transform(read_table(spark, folder, "card_transactions"), as_of)
 
 
@@ -104,17 +111,20 @@ def train_logistic(spark: SparkSession, folder: str, max_iter: int = 100, C: flo
 
 
 def train_random_forest(spark: SparkSession, folder: str, trees: int = 100, balanced: bool = False) -> DataFrame:
+    """Random forest (100 trees, optionally class-balanced) with its predictions on both splits; saved."""
     _, pred = _train_and_predict(spark, folder, "random_forest", "random_forest", trees=trees,
                                  class_weight="balanced" if balanced else None)
     return pred.select(*PRED_COLUMNS)
 
 
 def train_gbt(spark: SparkSession, folder: str) -> DataFrame:
+    """Gradient-boosted trees (100 stages, depth 3, rate 0.1) with predictions on both splits; saved."""
     _, pred = _train_and_predict(spark, folder, "gbt", "gbt", stages=100, max_depth=3, learning_rate=0.1)
     return pred.select(*PRED_COLUMNS)
 
 
 def train_svm(spark: SparkSession, folder: str, balanced: bool = False) -> DataFrame:
+    """Approximate RBF-kernel SVM with its margins and predictions on both splits; saved."""
     _, pred = _train_and_predict(spark, folder, "svm", "svm", class_weight="balanced" if balanced else None)
     return pred.select("trans_num", "is_fraud", "split", "margin", "prediction")
 

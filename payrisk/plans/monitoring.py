@@ -37,6 +37,7 @@ def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def performance_report(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the stored verdicts, reference period against current."""
     df = stored_verdicts(spark, folder).filter(F.col("created_at").isNotNull())
     df = df.withColumn("dataset", F.when(F.col("created_at") < F.lit(cut), "reference").otherwise("current"))
     return evaluation.performance_by_group(df, "dataset")

@@ -43,6 +43,7 @@ def user_context(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def velocity_1h(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment's count of the same user's payments in the hour before it."""
     return scoring.velocity_1h(_t(spark, folder, "transactions"))
 
 
