@@ -26,7 +26,7 @@ def planar_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
 
 
 def planar_km_literal(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """The exploration notebook's formula, kept for comparison.
+    """A literal flat-earth variant, kept for comparison with earlier figures.
 
     It halves the sum of squares instead of taking its root and applies the
     cosine of the mean longitude to the latitude difference.

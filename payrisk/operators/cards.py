@@ -94,8 +94,8 @@ def card_features(card: DataFrame) -> DataFrame:
 
 
 SERVING_COLUMNS = ["cc_num", "category", "amt", "is_fraud", "ccn_len", "distance_km", "age"]
-# The exploration notebook's profile: no card number; merchant, demographics and hour kept.
-NOTEBOOK_COLUMNS = ["merchant", "category", "amt", "gender", "city", "state", "city_pop", "job", "is_fraud",
+# The exploration profile: no card number; merchant, demographics and hour kept.
+EXPLORATION_COLUMNS = ["merchant", "category", "amt", "gender", "city", "state", "city_pop", "job", "is_fraud",
                     "ccn_len", "distance_km", "age", "trans_hour"]
 
 
@@ -110,7 +110,7 @@ def add_model_inputs(card: DataFrame, as_of: date) -> DataFrame:
 def preprocess_cards(card: DataFrame, as_of: date, keep: list[str] | None = None) -> DataFrame:
     """Serving-profile preprocessing: add the model inputs, keep only the
     model's columns (those present).  Values are not trimmed or re-cased.
-    Pass ``keep=NOTEBOOK_COLUMNS`` for the exploration profile."""
+    Pass ``keep=EXPLORATION_COLUMNS`` for the exploration profile."""
     out = add_model_inputs(card, as_of)
     if "trans_date_trans_time" in card.columns:
         out = out.withColumn("trans_hour", F.hour(parse_card_time(F.col("trans_date_trans_time").cast("string"))))

@@ -43,7 +43,7 @@ def haversine_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def planar_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Flat-earth home-to-merchant distance at 111.12 km per degree, with the notebook's literal variant."""
+    """Flat-earth home-to-merchant distance at 111.12 km per degree, with a literal variant for comparison."""
     return cards.planar_distance(card_table(spark, folder))
 
 
