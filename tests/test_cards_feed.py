@@ -172,3 +172,12 @@ def test_archive_rerun_replaces_dates(spark, sf0001, scratch):
     src = read_table(spark, sf0001, "feed_messages")
     assert first == b.count() == src.count()
     assert b.join(src, ["message_id", "payload"]).count() == src.count()
+
+
+def test_exploration_profile_keeps_hour_and_drops_card_number(spark, sf0001):
+    card = read_table(spark, sf0001, "card_transactions")
+    out = cards.preprocess_cards(card, dt.date(2025, 11, 1), keep=cards.EXPLORATION_COLUMNS)
+    assert out.columns == cards.EXPLORATION_COLUMNS and "cc_num" not in out.columns
+    hours = {r.trans_hour for r in out.select("trans_hour").distinct().collect()}
+    assert hours and all(h is None or 0 <= h <= 23 for h in hours)
+    assert cards.preprocess_cards(card, dt.date(2025, 11, 1)).columns == cards.SERVING_COLUMNS
