@@ -119,16 +119,17 @@ def test_daily_etl_replaces_a_day(spark, sf0001, scratch):
     assert (rec.passed == (rec.lost_count == 0)).all()
 
 
-def test_compaction_keeps_the_multiset(spark, sf0001, scratch):
-    out = etl.compact_fact_table(spark, sf0001, target_path=scratch + "/compact")
-    src = read_table(spark, sf0001, "transactions")
+def test_compaction_keeps_the_multiset(spark, any_folder, scratch):
+    out = etl.compact_fact_table(spark, any_folder, target_path=scratch + "/compact")
+    src = read_table(spark, any_folder, "transactions")
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
 
 
-def test_read_store_ranges_lose_nothing(spark, sf0001):
+def test_read_store_ranges_lose_nothing(spark, any_folder):
+    src = read_table(spark, any_folder, "transactions")
+    assert src.filter("created_at IS NULL").count() > 0
     for parts in (1, 3, 16):
-        snap = etl.read_store(spark, sf0001, parts=parts)
-        src = read_table(spark, sf0001, "transactions")
+        snap = etl.read_store(spark, any_folder, parts=parts)
         assert snap.count() == src.count() and snap.exceptAll(src).count() == 0
 
 
