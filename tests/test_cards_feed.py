@@ -48,7 +48,7 @@ FIELDS = [n for n, _ in __import__("payrisk.schemas", fromlist=["x"]).CARD_REQUE
 
 
 def _record(**over):
-    rec = {"cc_num": "4000123412341234", "merchant": "  Shop ", "category": "grocery_store", "amt": 12.5,
+    rec = {"cc_num": "4000123412341234", "merchant": " \t Shop \n", "category": "grocery_store", "amt": 12.5,
            "first": "Ann", "last": "Lee", "gender": "F", "street": "1 Road", "city": "Town", "state": "NV",
            "zip": 12345, "lat": 40.0, "long": -80.0, "city_pop": 1000, "job": "clerk", "dob": "1980-01-01",
            "trans_num": "abc", "merch_lat": 40.5, "merch_long": -80.5, "is_fraud": 0, "current_time": 1756712475003}
@@ -71,7 +71,7 @@ def test_decode_and_validate_feed(spark):
     records, quarantine = feed.decode_feed(df)
     got = {(r.message_id, r.row_index): r for r in records.collect()}
     assert sorted(got) == [(1, 0), (1, 1), (2, 0), (5, 0)]
-    assert got[(1, 1)].amt == 12.5 and got[(1, 1)].zip == 12345 and got[(1, 0)].merchant == "  Shop "
+    assert got[(1, 1)].amt == 12.5 and got[(1, 1)].zip == 12345 and got[(1, 0)].merchant == " \t Shop \n"
     assert got[(2, 0)].amt == 12.5 and got[(2, 0)].zip == 2345 and got[(2, 0)].trans_num == "flat"
     assert got[(5, 0)].category is None and got[(5, 0)].amt == 3.0 and got[(5, 0)].dob is None
     assert sorted(r.message_id for r in quarantine.collect()) == [3, 4]
