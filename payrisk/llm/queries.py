@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import (decontaminate, licenses, token_files, url_filter, weak_quality, word_bpe)
+from payrisk.llm import (decontaminate, licenses, token_files, toxicity, url_filter, weak_quality, word_bpe)
 from payrisk.session import new_output_dir
 from payrisk.sources.tables import read_table
 
@@ -53,3 +53,17 @@ def token_archive(spark: SparkSession, folder: str, vocabulary: str | None = Non
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that every document is, or that its lines name."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"), licenses.known_licenses(spark))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents outside the fold that is held out for tests."""
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    learned = documents.where(toxicity.fold(F.col("doc_id"), 4) != 2).join(labels, "doc_id")
+    return toxicity.train_toxicity(learned)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that doesn't learn from the fold marked ``held_out``."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select("doc_id", (toxicity.fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score", "predicted")
