@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import (decontaminate, licenses, near_duplicates, token_files, toxicity, url_filter, weak_quality, word_bpe)
+from payrisk.llm import (decontaminate, licenses, near_duplicates, ngram_trie, token_files, toxicity, url_filter, weak_quality, word_bpe)
 from payrisk.session import new_output_dir
 from payrisk.sources.tables import read_table
 
@@ -73,3 +73,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document; the one with the smallest id in a group is kept."""
     grouped = near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document, by a model that doesn't learn from the fold marked ``held_out``."""
+    documents = read_table(spark, folder, "documents")
+    return ngram_trie.score_texts(documents, toxicity.fold(F.col("doc_id"), 10) == 0)
