@@ -10,6 +10,7 @@ can decompress the whole file.
 from __future__ import annotations
 
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -29,7 +30,7 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 FRAME = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 #: Pieces of text whose ids a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 
 
 def file_system(path: str) -> tuple[pafs.FileSystem, str]:
@@ -58,7 +59,7 @@ class PieceEncoder:
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
