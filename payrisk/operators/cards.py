@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.timeparse import utc_literal
 from payrisk.functions.geo import haversine_km, planar_km, planar_km_literal
 from payrisk.functions.timeparse import parse_card_time, parse_date_strict
 from payrisk.schemas import CARD_TRANSACTIONS
@@ -139,8 +140,8 @@ def prediction_records(predicted: DataFrame, time_unit: str = "ms") -> DataFrame
 def previous_day(card: DataFrame, today: date) -> DataFrame:
     """The previous UTC day's card transactions, newest first."""
     t = parse_card_time(F.col("trans_date_trans_time"))
-    lo = F.lit(datetime(today.year, today.month, today.day)) - F.expr("INTERVAL 1 DAY")
-    hi = F.lit(datetime(today.year, today.month, today.day))
+    lo = utc_literal(datetime(today.year, today.month, today.day)) - F.expr("INTERVAL 1 DAY")
+    hi = utc_literal(datetime(today.year, today.month, today.day))
     out = card.withColumn("trans_time", t).filter((F.col("trans_time") >= lo) & (F.col("trans_time") < hi))
     keep = ["trans_num", "trans_time", "cc_num", "merchant", "category", "amt", "is_fraud"]
     if "prediction" in card.columns:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.functions.timeparse import utc_literal
 from payrisk.functions.timeparse import parse_card_time
 from payrisk.operators.ranking import running_totals
 
@@ -20,7 +21,7 @@ def with_period(card: DataFrame, cut: datetime) -> DataFrame:
     """Tag rows 'ref' (parsed time before ``cut``) or 'cur' (at or after);
     rows whose time does not parse are dropped."""
     t = parse_card_time(F.col("trans_date_trans_time"))
-    return (card.withColumn("_side", F.when(t < F.lit(cut), "ref").when(t >= F.lit(cut), "cur"))
+    return (card.withColumn("_side", F.when(t < utc_literal(cut), "ref").when(t >= utc_literal(cut), "cur"))
             .filter(F.col("_side").isNotNull()))
 
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.timeparse import utc_literal
 from payrisk.functions.numeric import pct_half_up
 
 
@@ -117,8 +118,8 @@ def top_merchants(merchant_stats: DataFrame, limit: int = 10) -> DataFrame:
 
 def fraud_rate_trend(transactions: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
     """Daily count, fraud count and rate over ``[as_of - days, as_of)``, newest first."""
-    lo = F.lit(as_of) - F.expr(f"INTERVAL {int(days) * 24} HOURS")
-    df = transactions.filter((F.col("created_at") >= lo) & (F.col("created_at") < F.lit(as_of)))
+    lo = utc_literal(as_of) - F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    df = transactions.filter((F.col("created_at") >= lo) & (F.col("created_at") < utc_literal(as_of)))
     g = df.groupBy(F.to_date("created_at").alias("date")).agg(
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(F.col("is_fraud")).alias("fraud_transactions"),
@@ -152,7 +153,7 @@ def live_scores(transactions: DataFrame, as_of: datetime) -> DataFrame:
     exp = F.col("created_at") + F.expr("INTERVAL 1 HOUR")
     return (transactions
             .filter(F.col("fraud_score").isNotNull() & F.col("created_at").isNotNull())
-            .filter((F.col("created_at") <= F.lit(as_of)) & (F.lit(as_of) < exp))
+            .filter((F.col("created_at") <= utc_literal(as_of)) & (utc_literal(as_of) < exp))
             .select("transaction_id", "fraud_score", exp.alias("expires_at")))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrisk.functions.timeparse import utc_literal
 from payrisk.schemas import CURRENCIES
 
 HOUR_US = 3_600_000_000
@@ -356,9 +357,9 @@ def user_risk_state(transactions: DataFrame, as_of: datetime, expiry_hours: int
     """
     exp_us = expiry_hours * HOUR_US
     fr = (transactions.filter(F.col("is_fraud") & F.col("user_id").isNotNull()
-                              & (F.col("created_at") <= F.lit(as_of)))
+                              & (F.col("created_at") <= utc_literal(as_of)))
           .select("user_id", F.unix_micros("created_at").alias("_us")))
-    as_of_us = F.unix_micros(F.lit(as_of).cast("timestamp"))
+    as_of_us = F.unix_micros(utc_literal(as_of).cast("timestamp"))
     live = fr.groupBy("user_id").agg(F.max("_us").alias("_last")) \
         .filter(F.col("_last") + F.lit(exp_us) > as_of_us)
     fr = fr.join(live.select("user_id"), "user_id", "left_semi")

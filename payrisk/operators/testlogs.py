@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.functions.timeparse import utc_literal
+
 
 def classify_test_logs(test_logs: DataFrame) -> DataFrame:
     """Category and gate from the path (case-sensitive), whole milliseconds,
@@ -37,7 +39,7 @@ def test_run_totals(test_runs: DataFrame, test_logs: DataFrame) -> DataFrame:
 
 def test_kpis(test_logs: DataFrame, as_of: datetime) -> DataFrame:
     """Last 24 hours: results, passed, success rate and mean duration (0 when empty)."""
-    df = test_logs.filter(F.col("created_at") >= F.lit(as_of) - F.expr("INTERVAL 24 HOURS"))
+    df = test_logs.filter(F.col("created_at") >= utc_literal(as_of) - F.expr("INTERVAL 24 HOURS"))
     g = df.agg(F.count(F.lit(1)).alias("total"),
                F.count_if(F.col("status") == "passed").alias("passed"),
                F.avg(F.floor(F.col("duration_s") * 1000)).alias("_avg"))
@@ -50,7 +52,7 @@ def test_kpis(test_logs: DataFrame, as_of: datetime) -> DataFrame:
 def accuracy_trend(test_logs: DataFrame, as_of: datetime, days: int = 30, floor: float = 0.92) -> DataFrame:
     """Daily mean accuracy recorded by the accuracy test against the floor."""
     df = test_logs.filter((F.col("test_name") == "test_model_accuracy_threshold")
-                          & (F.col("created_at") >= F.lit(as_of) - F.expr(f"INTERVAL {days * 24} HOURS")))
+                          & (F.col("created_at") >= utc_literal(as_of) - F.expr(f"INTERVAL {days * 24} HOURS")))
     g = df.groupBy(F.to_date("created_at").alias("date")).agg(F.avg("model_accuracy").alias("accuracy"))
     return g.select("date", F.col("accuracy").cast("double"), (F.col("accuracy") < floor).alias("below_floor"))
 

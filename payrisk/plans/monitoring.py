@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.functions.timeparse import utc_literal
 from payrisk.operators import evaluation, monitoring
 from payrisk.plans.cards import card_table
 from payrisk.plans.common import DEFAULT_CUT
@@ -39,7 +40,7 @@ def stored_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def performance_report(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Accuracy, precision, recall and F1 of the stored verdicts, reference period against current."""
     df = stored_verdicts(spark, folder).filter(F.col("created_at").isNotNull())
-    df = df.withColumn("dataset", F.when(F.col("created_at") < F.lit(cut), "reference").otherwise("current"))
+    df = df.withColumn("dataset", F.when(F.col("created_at") < utc_literal(cut), "reference").otherwise("current"))
     return evaluation.performance_by_group(df, "dataset")
 
 

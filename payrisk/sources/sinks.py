@@ -11,7 +11,8 @@ TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      sort_cols: list[str] | None = None, fmt: str = "parquet", tasks: int | None = None) -> None:
+                      sort_cols: list[str] | None = None, fmt: str = "parquet", tasks: int | None = None,
+                      only: dict[str, str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite), so re-running
     a date replaces that date and leaves the others untouched.
@@ -20,6 +21,9 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     ``sort_cols`` (or a row hash), so a large date is spread over many
     writing tasks in contiguous slices instead of landing in one task, and
     each file is sorted by ``sort_cols``.
+
+    ``only`` names one partition by all its columns: rows of others are left
+    out, and the partition is replaced even when no row is left for it.
     """
     spark = df.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -27,6 +31,13 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
     out = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in partition_cols], *tail)
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *[F.col(c).asc_nulls_last() for c in sort_cols])
+    if only:
+        for column, value in only.items():
+            out = out.filter(F.col(column).cast("string") == value)
+        folder = "/".join(f"{c}={only[c]}" for c in partition_cols)
+        (out.drop(*partition_cols).write.mode("overwrite").options(**(TEXT_OPTIONS if fmt != "parquet" else {}))
+            .format(fmt).save(f"{path.rstrip('/')}/{folder}"))
+        return
     (out.write.mode("overwrite").options(**(TEXT_OPTIONS if fmt != "parquet" else {}))
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
