@@ -52,7 +52,7 @@ def canonical_line(line: Column) -> Column:
     for spelling, word in SAME_WORDS.items():
         words = F.replace(words, F.lit(spelling), F.lit(word))
     words = F.trim(words)
-    notice = words.rlike(r"^(©|copyright( c| ©)?( \d{4}|$)|c copyright|copyright holder name)")
+    notice = words.rlike(r"^(©|copyright( c| ©)?( (\d{4}|year)\b|$))")
     return F.when(notice, "").otherwise(F.replace(words, F.lit("©"), F.lit("")))
 
 
