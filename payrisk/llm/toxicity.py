@@ -25,7 +25,7 @@ from payrisk.llm.text import LOWER, SPACE, Texts, text_chunks
 ORDER, DECAY = 3, 0.6
 
 #: Labelled texts that are used for learning, at most, of each class.
-SAMPLE_TOXIC, SAMPLE_CLEAN = 2000, 4000
+SAMPLE_TOXIC, SAMPLE_CLEAN = 1000, 2000
 
 LANDMARKS = 64
 SHORTEST, LONGEST = 4, 12
