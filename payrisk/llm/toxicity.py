@@ -11,7 +11,7 @@ support vector machine.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.storage import stored
 from payrisk.llm.text import LOWER, SPACE, Texts, text_chunks
 
 #: Length of the shared subsequences, and the discount for each character they span.
@@ -186,38 +187,47 @@ def spelled_out(texts: Texts, data: np.ndarray, starts: np.ndarray, ends: np.nda
     return [(text[b], starts[b:b + n]) for b, n in zip(begin[size >= SHORTEST], size[size >= SHORTEST])]
 
 
-def choose_landmarks(toxic: Sequence[set[str]], clean: Sequence[set[str]], count: int = LANDMARKS) -> list[bytes]:
+def telling_parts(sample: DataFrame, least: float) -> DataFrame:
+    """``part`` (``SHORTEST`` bytes) that words of at least ``least`` toxic texts have, and none of clean ones.
+
+    ``found`` has the texts and words that the part is in.  ``sample`` has
+    ``number``, ``label`` and ``words``.
+    """
+    framed = F.transform("words", lambda w: F.concat(F.lit(" "), w, F.lit(" ")).cast("binary"))
+    starts = F.explode(F.sequence(F.lit(1), F.octet_length("word") - SHORTEST + 1)).alias("at")
+    parts = (sample.select("number", "label", F.explode(framed).alias("word"))
+             .where(F.octet_length("word") >= SHORTEST).select("*", starts)
+             .select("number", "label", "word", F.substring("word", F.col("at"), F.lit(SHORTEST)).alias("part")))
+    toxic = F.when(F.col("label") == 1, F.struct("number", "word"))
+    grouped = parts.groupBy("part").agg(F.min("label").alias("label"), F.collect_set(toxic).alias("found"))
+    return grouped.where((F.col("label") == 1) & (F.size(F.array_distinct("found.number")) >= least)).select("part", "found")
+
+
+def choose_landmarks(parts: Iterable[tuple[bytes, Sequence[tuple[int, bytes]]]], count: int = LANDMARKS) -> list[bytes]:
     """Strings that single out toxic texts, those in most texts first.
 
-    The start is a part of ``SHORTEST`` bytes that hardly any word of clean
-    texts has; it grows while it stays in most of the texts that it was in.
-    Parts whose words have a chosen landmark already are passed over.
+    Each part of ``telling_parts`` grows while it stays in most of the texts
+    that it was in.  Parts whose words have a chosen landmark already are
+    passed over.
     """
-    parts = lambda word, size: {word[i:i + size] for i in range(len(word) - size + 1)}
-    framed = lambda text: {f" {w} ".encode() for w in text}
-    plain = set().union(*map(framed, clean))
-    toxic = [framed(t) for t in toxic]
-    harmless = Counter(g for w in plain for g in parts(w, SHORTEST))
-    words: dict[bytes, set[bytes]] = {}
-    holders: dict[bytes, set[int]] = {}
-    for i, text in enumerate(toxic):
-        for word in text - plain:
-            for part in parts(word, SHORTEST):
-                if not harmless[part]:
-                    holders.setdefault(part, set()).add(i)
-                    words.setdefault(part, set()).add(word)
+    held: dict[bytes, dict[int, set[bytes]]] = {}
+    for part, found in parts:
+        texts = held.setdefault(bytes(part), {})
+        for text, word in found:
+            texts.setdefault(text, set()).add(bytes(word))
+    pieces = lambda word, size: {word[i:i + size] for i in range(len(word) - size + 1)}
     chosen = []
-    for part in sorted(holders, key=lambda g: (-len(holders[g]), g)):
-        texts, own = holders[part], words[part]
-        if len(chosen) == count or len(texts) < max(LEAST_TEXTS, LEAST_SHARE * len(toxic)):
+    for part in sorted(held, key=lambda g: (-len(held[g]), g)):
+        texts, own = held[part], set().union(*held[part].values())
+        if len(chosen) == count:
             break
         if 2 * sum(any(c in w for c in chosen) for w in own) > len(own):
             continue
         landmark = part
         while len(landmark) < LONGEST:
-            longer = Counter(g for w in own for g in parts(w, len(landmark) + 1) if landmark in g)
+            longer = Counter(g for w in own for g in pieces(w, len(landmark) + 1) if landmark in g)
             grown = max(longer, key=lambda g: (longer[g], g), default=None)
-            if grown is None or sum(any(grown in w for w in toxic[i]) for i in texts) < 0.8 * len(texts):
+            if grown is None or sum(any(grown in w for w in words) for words in texts.values()) < 0.8 * len(texts):
                 break
             landmark = grown
         chosen.append(landmark)
@@ -253,25 +263,39 @@ def train_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "tox
                    sample_toxic: int = SAMPLE_TOXIC, sample_clean: int = SAMPLE_CLEAN) -> ToxicityModel:
     """Learn from labelled texts: 1 is toxic, 0 is not; rows with a null text or label are left out.
 
-    The driver gets the different words of at most ``sample_toxic`` and
-    ``sample_clean`` texts, chosen by a hash of the text so that order and
-    layout of the table don't matter.  With texts of one class only, or none,
-    the model gives every text the share of toxic ones.
+    At most ``sample_toxic`` and ``sample_clean`` texts are used, chosen by a
+    hash of the text so that order and layout of the table don't matter.  The
+    driver gets only parts of words that tell the classes apart, and the
+    sample's matches with the landmarks.  With texts of one class only, or
+    none, the model gives every text the share of toxic ones.
     """
-    words = F.array_distinct(F.split(F.lower(F.col(text)), r"[\x20\x09-\x0D]+"))
-    rows = labelled.where(F.col(text).isNotNull()).select(words.alias("words"), F.xxhash64(text).alias("order"),
-                                                          F.col(label).alias("label"))
-    take = lambda value, n: [set(r["words"]) - {""} for r in rows.where(F.col("label") == value)
-                             .orderBy("order").limit(n).select("words").toLocalIterator()]
-    toxic, clean = take(1, sample_toxic), take(0, sample_clean)
-    landmarks = choose_landmarks(toxic, clean)
-    share = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
+    words = F.array_remove(F.array_distinct(F.split(F.lower(F.col(text)), r"[\x20\x09-\x0D]+")), "")
+    rows = labelled.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("order"), F.col(label).cast("int").alias("label"), words.alias("words"))
+    take = lambda value, n: rows.where(F.col("label") == value).orderBy("order").limit(n)
+    sample = stored(take(1, sample_toxic).union(take(0, sample_clean))
+                    .withColumn("number", F.monotonically_increasing_id()), "labelled-sample")
+    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    toxic, clean = size.get(1, 0), size.get(0, 0)
+    found = telling_parts(sample, max(LEAST_TEXTS, LEAST_SHARE * toxic)).toLocalIterator()
+    landmarks = choose_landmarks(found) if toxic else []
+    share = (toxic + 1) / (toxic + clean + 2)
     blank = ToxicityModel(tuple(landmarks), np.zeros(len(landmarks) + 1), 0.0, float(np.log(share / (1 - share))))
     if not landmarks or not clean:
         return ToxicityModel((b"    ",), np.zeros(2), 0.0, blank.offset)
-    labels = np.array([True] * len(toxic) + [False] * len(clean))
-    column = pa.array([" ".join(sorted(w)) for w in toxic + clean])
-    features = np.concatenate([text_features(t, blank) for t in text_chunks(column)])
+
+    def match(batches):
+        for batch in batches:
+            for texts in text_chunks(batch.column(2), CHUNK_BYTES):
+                found = text_features(texts, blank)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(i).slice(texts.first, len(texts)) for i in (0, 1)]
+                    + [pa.array(list(found), pa.list_(pa.float32()))], ["number", "label", "found"])
+
+    matched = (sample.select("number", "label", F.array_join(F.array_sort("words"), " "))
+               .mapInArrow(match, "number long, label int, found array<float>").toArrow().sort_by("number"))
+    labels = matched["label"].to_numpy() == 1
+    features = matched["found"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
     between = nystrom_map(blank)
     mapped = with_constant(features @ between)
     plane = fit_margin(mapped, labels)
