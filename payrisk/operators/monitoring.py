@@ -137,7 +137,8 @@ def text_descriptors(conversations: DataFrame, positive: list[str] | None = None
     neg = [w.lower() for w in (negative or NEGATIVE_WORDS)]
     phrases = [p for p in (_phrase_words(p) for p in (refusal or REFUSAL_PHRASES)) if p]
     df = conversations.filter(F.col("role") == "assistant")
-    words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD_PATTERN), 0)
+    # Lower case can add marks that aren't letters, so words are cut first.
+    words = F.transform(F.regexp_extract_all(F.col("text"), F.lit(WORD_PATTERN), F.lit(0)), F.lower)
     df = df.withColumn("_w", F.when(F.col("text").isNotNull(), words))
     joined = F.concat(F.lit(" "), F.array_join("_w", " "), F.lit(" "))
     refuse = F.lit(False)

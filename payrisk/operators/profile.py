@@ -27,7 +27,8 @@ def _is_missing(df: DataFrame, c: str):
 def describe_columns(card: DataFrame, numeric: list[str] | None = None) -> DataFrame:
     """Per column: count, mean, sample std, min, quartiles (linear
     interpolation) and max for numbers; count, distinct values, most
-    frequent value (ties to the smallest) and its frequency for text."""
+    frequent value (ties to the smallest) and its frequency for text.  A
+    column without any value has count 0."""
     numeric = [c for c in (numeric or CARD_NUMERIC_COLUMNS) if c in card.columns]
     text = [c for c in card.columns if c not in numeric]
     num_long = card.select(F.explode(F.array(*[
@@ -56,7 +57,14 @@ def describe_columns(card: DataFrame, numeric: list[str] | None = None) -> DataF
                      null_d.alias("q50"), null_d.alias("q75"), null_d.alias("max"),
                      F.col("distinct_count").cast("bigint"), F.col("_top.v").alias("top"),
                      F.col("_top.n").cast("bigint").alias("freq"))
-    return num.unionByName(txt)
+    columns = card.sparkSession.createDataFrame(
+        [(c, "numeric") for c in numeric] + [(c, "text") for c in text], "column_name string, kind string")
+    found = num.unionByName(txt)
+    rest = [c for c in found.columns if c not in ("column_name", "kind", "count", "distinct_count")]
+    return columns.join(found.drop("kind"), "column_name", "left").select(
+        "column_name", "kind", F.coalesce("count", F.lit(0).cast("bigint")).alias("count"), *rest,
+        F.when(F.col("kind") == "text", F.coalesce("distinct_count", F.lit(0).cast("bigint"))).alias("distinct_count")
+    ).select(found.columns)
 
 
 def missing_percent(card: DataFrame) -> DataFrame:

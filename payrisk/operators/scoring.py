@@ -66,14 +66,16 @@ def assign_transaction_ids(requests: DataFrame) -> DataFrame:
     ``txn_<yyyyMMddHHmmss>_<last 4 of user_id>`` from the creation time, with
     ``_2``, ``_3``... appended to the second and later requests that would
     share an id (in creation time order, then user id)."""
+    missing = requests.filter(F.col("transaction_id").isNull())
     base = F.concat(F.lit("txn_"), F.date_format("created_at", "yyyyMMddHHmmss"), F.lit("_"),
                     F.substring(F.coalesce(F.col("user_id"), F.lit("")), -4, 4))
-    df = requests.withColumn("_base", F.when(F.col("transaction_id").isNull(), base))
+    df = missing.withColumn("_base", base)
     tie = F.xxhash64(*[F.col(c) for c in requests.columns])
     w = Window.partitionBy("_base").orderBy(F.col("created_at").asc_nulls_last(), F.col("user_id").asc_nulls_last(), tie)
     n = F.row_number().over(w)
     generated = F.when(n == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), n.cast("string")))
-    return df.withColumn("transaction_id", F.coalesce(F.col("transaction_id"), generated)).drop("_base")
+    named = df.withColumn("transaction_id", generated).drop("_base")
+    return requests.filter(F.col("transaction_id").isNotNull()).unionByName(named)
 
 
 def validate_requests(transactions: DataFrame) -> DataFrame:
@@ -101,6 +103,23 @@ def validate_requests(transactions: DataFrame) -> DataFrame:
     )
 
 
+def check_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Validated requests with their user's ``avg_amount`` and ``total_transactions``.
+
+    One row per request.  Besides the rules of ``validate_requests``, a
+    request without time has the reason ``missing_created_at`` and one whose
+    user isn't stored ``unknown_user``.
+    """
+    known = users.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.max(F.struct("total_transactions", "avg_amount")).alias("_user"))
+    more = F.array_compact(F.array(
+        F.when(F.col("created_at").isNull(), F.lit("missing_created_at")),
+        F.when(F.col("user_id").isNotNull() & F.col("_user").isNull(), F.lit("unknown_user"))))
+    return (validate_requests(requests).join(known, "user_id", "left")
+            .withColumn("reasons", F.concat("reasons", more)).withColumn("valid", F.size("reasons") == 0)
+            .select("*", "_user.avg_amount", "_user.total_transactions").drop("_user"))
+
+
 def user_context(transactions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach stored user figures; return (accepted, rejected) payments.
 
@@ -127,14 +146,17 @@ def risk_features(transactions: DataFrame, users: DataFrame) -> DataFrame:
     # Velocity counts every payment of the user, with or without an amount.
     tx = with_velocity(transactions.select("transaction_id", "user_id", "created_at", "amount")) \
         .filter(F.col("amount").isNotNull())
-    u = users.select("user_id", "avg_amount", "total_transactions")
-    j = tx.join(u, "user_id", "inner")
+    return risk_vector(tx.join(users.select("user_id", "avg_amount", "total_transactions"), "user_id", "inner"))
+
+
+def risk_vector(payments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The risk vector from a payment's amount, time, ``velocity_1h`` and user figures; ``carry`` names columns to keep."""
     amount = F.col("amount").cast("double")
     avg = F.coalesce(F.col("avg_amount").cast("double"), F.lit(0.0))
     cnt = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("int")
     hour = F.hour("created_at").cast("int")
-    out = j.select(
-        "transaction_id", "user_id", "created_at",
+    out = payments.select(
+        "transaction_id", "user_id", "created_at", *carry,
         amount.alias("amount"), hour.alias("hour"),
         F.col("velocity_1h").cast("bigint").alias("velocity"),
         avg.alias("avg_amount"), cnt.alias("user_total_tx"),
@@ -277,43 +299,40 @@ def fallback_score(risk: DataFrame, threshold: int = 70, expiry_hours: int = 24,
 
 
 def model_score(risk: DataFrame, coefficients: Sequence[float] | None = None,
-                intercept: float = 0.0, threshold: float = 0.70) -> DataFrame:
+                intercept: float = 0.0, threshold: float = 0.70, carry: Sequence[str] = ()) -> DataFrame:
     """Logistic score over the ten risk features, with the rule score where
-    there is no model or the probability is not finite."""
-    rules = rule_score(risk).select(
-        "transaction_id", F.col("risk_score").alias("_r_score"),
-        F.col("fraud_probability").alias("_r_p"), F.col("is_fraud").alias("_r_fraud"))
-    base = risk.select("transaction_id", *RISK_FEATURE_NAMES).join(rules, "transaction_id")
-    if coefficients is None:
-        return base.select("transaction_id", F.col("_r_p").alias("fraud_probability"),
-                           F.col("_r_score").alias("score"), F.col("_r_fraud").alias("is_fraud"),
-                           F.lit("rules").alias("source"))
-    if len(coefficients) != len(RISK_FEATURE_NAMES):
+    there is no model or the probability is not finite; ``carry`` names
+    columns to keep."""
+    points = rule_points(F.col("amount"), F.col("hour"), F.col("velocity"), F.col("avg_amount"), F.col("user_total_tx"))
+    if coefficients is not None and len(coefficients) != len(RISK_FEATURE_NAMES):
         raise ValueError("model_score needs one coefficient per risk feature")
-    z = F.lit(float(intercept))
-    for c, name in zip(coefficients, RISK_FEATURE_NAMES):
-        z = z + F.lit(float(c)) * F.col(name).cast("double")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    ok = p.isNotNull() & ~F.isnan(p) & (F.abs(p) != float("inf"))
-    return base.withColumn("_p", p).select(
+    p = F.lit(None).cast("double")
+    if coefficients is not None:
+        z = F.lit(float(intercept))
+        for c, name in zip(coefficients, RISK_FEATURE_NAMES):
+            z = z + F.lit(float(c)) * F.col(name).cast("double")
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+    ok = F.col("_p").isNotNull() & ~F.isnan("_p") & (F.abs("_p") != float("inf"))
+    rules = F.col("_rules")
+    return risk.withColumns({"_p": p, "_rules": F.least(points, F.lit(100)).cast("int")}).select(
         "transaction_id",
-        F.when(ok, F.col("_p")).otherwise(F.col("_r_p")).alias("fraud_probability"),
-        F.when(ok, F.floor(F.col("_p") * 100).cast("int")).otherwise(F.col("_r_score")).alias("score"),
-        F.when(ok, F.col("_p") >= threshold).otherwise(F.col("_r_fraud")).alias("is_fraud"),
-        F.when(ok, F.lit("model")).otherwise(F.lit("rules")).alias("source"),
-    )
+        F.when(ok, F.col("_p")).otherwise(rules / 100.0).alias("fraud_probability"),
+        F.when(ok, F.floor(F.col("_p") * 100).cast("int")).otherwise(rules).alias("score"),
+        F.when(ok, F.col("_p") >= threshold).otherwise(rules >= 70).alias("is_fraud"),
+        F.when(ok, F.lit("model")).otherwise(F.lit("rules")).alias("source"), *carry)
 
 
-def decide_status(scored: DataFrame, score_col: str = "fraud_score") -> DataFrame:
+def decide_status(scored: DataFrame, score_col: str = "fraud_score", carry: Sequence[str] = ()) -> DataFrame:
     """Decision from a score: >= 90 blocked (failed), >= 70 review (pending),
-    else accepted (succeeded); display band >= 70 danger, >= 40 warning."""
+    else accepted (succeeded); display band >= 70 danger, >= 40 warning.
+    ``carry`` names columns to keep."""
     s = F.col(score_col)
     return scored.filter(s.isNotNull()).select(
         "transaction_id", s.cast("int").alias("fraud_score"),
         F.when(s >= 90, "failed").when(s >= 70, "pending").otherwise("succeeded").alias("status"),
         F.when(s >= 90, "blocked").when(s >= 70, "review").otherwise("accepted").alias("decision"),
         F.when(s >= 70, "danger").when(s >= 40, "warning").otherwise("success").alias("band"),
-        F.round(s.cast("decimal(12,0)") / F.lit(100), 4).cast("decimal(10,4)").alias("probability"),
+        F.round(s.cast("decimal(12,0)") / F.lit(100), 4).cast("decimal(10,4)").alias("probability"), *carry,
     )
 
 

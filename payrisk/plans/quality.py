@@ -46,30 +46,24 @@ def run_quality_checks(spark: SparkSession, folder: str, as_of: datetime | None
     return rep
 
 
-def _group(spark: SparkSession, folder: str, group: str, as_of: datetime) -> DataFrame:
-    rep = quality.dq_report(_t(spark, folder, "transactions"), _t(spark, folder, "users"),
-                            _t(spark, folder, "merchants"), _t(spark, folder, "fraud_events"), as_of)
-    return quality.check_group(rep, group)
-
-
-def dq_nulls(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dq_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Null checks on the required payment, user and merchant columns."""
-    return _group(spark, folder, "nulls", as_of)
+    return quality.dq_nulls(*[_t(spark, folder, n) for n in ("transactions", "users", "merchants")])
 
 
-def dq_domains(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dq_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Domain checks: positive amounts, score range, currency and status lists."""
-    return _group(spark, folder, "domains", as_of)
+    return quality.dq_domains(_t(spark, folder, "transactions"))
 
 
-def dq_references(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def dq_references(spark: SparkSession, folder: str) -> DataFrame:
     """Referential checks: payments without user or merchant, events without payment."""
-    return _group(spark, folder, "references", as_of)
+    return quality.dq_references(*[_t(spark, folder, n) for n in ("transactions", "users", "merchants", "fraud_events")])
 
 
 def dq_business_rules(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Business-rule warnings: low-score frauds, succeeded frauds, 30-day fraud rate."""
-    return _group(spark, folder, "business_rules", as_of)
+    return quality.dq_business_rules(_t(spark, folder, "transactions"), as_of)
 
 
 def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,36 +105,46 @@ def audit_log(spark: SparkSession, folder: str, sink: str | None = None) -> Data
     return spark.read.parquet(f"{sink}/audit")
 
 
-def score_payments(transactions: DataFrame, users: DataFrame, coefficients=None, intercept: float = 0.0,
-                   scorer: str = "rules") -> DataFrame:
-    """Validate, add user context and velocity, score, and decide status.
+REQUEST_FIELDS = ["user_id", "merchant_id", "amount", "currency", "payment_method", "card_last4", "ip_address",
+                  "device_type", "created_at"]
+
+
+def score_payments(accepted: DataFrame, coefficients=None, intercept: float = 0.0, scorer: str = "rules") -> DataFrame:
+    """Velocity, score and decision of each accepted request of ``check_requests``.
 
     ``scorer`` is 'rules' (capped rule score, or the logistic model when
     coefficients are given) or 'fallback' (uncapped, fed-back counter).
     """
-    valid = scoring.validate_requests(transactions).filter("valid").drop("valid", "reasons")
-    risk = scoring.risk_features(valid, users)
+    requests = scoring.with_velocity(accepted).withColumn("_request", F.struct(*REQUEST_FIELDS))
+    risk = scoring.risk_vector(requests, ["_request"])
     if scorer == "fallback":
-        s = scoring.fallback_score(risk).select("transaction_id", F.col("score"),
-                                                (F.col("score") / 100.0).alias("fraud_probability"),
-                                                F.col("is_fraud"))
+        scored = scoring.fallback_score(risk).select("transaction_id", "score", "is_fraud",
+                                                     (F.col("score") / 100.0).alias("fraud_probability"))
+        scored = scored.join(risk.select("transaction_id", "_request"), "transaction_id")
     else:
-        s = scoring.model_score(risk, coefficients, intercept).select("transaction_id", "score",
-                                                                      "fraud_probability", "is_fraud")
-    decided = scoring.decide_status(s, "score").select("transaction_id", "status", "decision", "band")
-    return (valid.join(s, "transaction_id").join(decided, "transaction_id")
-            .withColumn("fraud_score", F.col("score")).drop("score"))
+        scored = scoring.model_score(risk, coefficients, intercept, carry=["_request"])
+    decided = scoring.decide_status(scored, "score", ["is_fraud", "fraud_probability", "_request"])
+    return decided.select("transaction_id", "_request.*", "fraud_probability", "is_fraud", "status", "decision", "band",
+                          "fraud_score")
 
 
 def score_transactions(spark: SparkSession, folder: str, out_dir: str | None = None,
                        scorer: str = "rules") -> DataFrame:
     """End-to-end scoring of every payment request, with the fan-out to fraud
     events, topic messages, documents, audit records and graph edges, all
-    derived from one persisted scored table."""
+    derived from one persisted scored table.
+
+    Requests without an id get one.  Those that can't be scored are under
+    ``requests/valid=false`` with their reasons, so that scored and rejected
+    requests together are all requests.
+    """
     out_dir = out_dir or new_output_dir(spark, "score_transactions")
     tx, users = _t(spark, folder, "transactions"), _t(spark, folder, "users")
+    checked = scoring.check_requests(scoring.assign_transaction_ids(tx), users)
+    checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/requests")
+    accepted = spark.read.schema(checked.schema).parquet(f"{out_dir}/requests").filter("valid")
     scored_path = f"{out_dir}/scored"
-    score_payments(tx, users, scorer=scorer).write.mode("overwrite").parquet(scored_path)
+    score_payments(accepted, scorer=scorer).write.mode("overwrite").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     scoring.explode_fraud_events(scored).write.mode("overwrite").parquet(f"{out_dir}/fraud_events")
     append_new_by_key(spark, publish.route_events(scored), f"{out_dir}/messages", ["key"], f"{out_dir}/staging_m",

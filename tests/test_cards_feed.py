@@ -64,13 +64,14 @@ def test_decode_and_validate_feed(spark):
         (2, _payload(_record(amt="12.5", zip="02345", trans_num="flat"))),
         (3, json.dumps('{"columns": ["cc_num"], "data": [[1, 2')),
         (4, _payload([1, 2, 3])),
+        (6, _payload(_record(zip=12345.0, merchant="\u00a0Shop\u2003", cc_num=12345678901234567890))),
         (5, _payload({"columns": cols[:5], "data": [["1", "m", None, 3, "x"]]})),
     ]
     df = spark.createDataFrame([(i, dt.datetime(2025, 9, 1), p) for i, p in msgs],
                                "message_id bigint, received_at timestamp, payload string")
     records, quarantine = feed.decode_feed(df)
     got = {(r.message_id, r.row_index): r for r in records.collect()}
-    assert sorted(got) == [(1, 0), (1, 1), (2, 0), (5, 0)]
+    assert sorted(got) == [(1, 0), (1, 1), (2, 0), (5, 0), (6, 0)]
     assert got[(1, 1)].amt == 12.5 and got[(1, 1)].zip == 12345 and got[(1, 0)].merchant == " \t Shop \n"
     assert got[(2, 0)].amt == 12.5 and got[(2, 0)].zip == 2345 and got[(2, 0)].trans_num == "flat"
     assert got[(5, 0)].category is None and got[(5, 0)].amt == 3.0 and got[(5, 0)].dob is None
@@ -78,6 +79,7 @@ def test_decode_and_validate_feed(spark):
     checked = {(r.message_id, r.row_index): r for r in feed.validate_card_requests(df).collect()}
     assert checked[(1, 0)].valid and checked[(1, 0)].reasons == [] and checked[(1, 0)].merchant == "Shop"
     assert checked[(2, 0)].reasons == ["bad_amt"]
+    assert checked[(6, 0)].reasons == ["bad_zip"] and checked[(6, 0)].merchant == "Shop"
     assert checked[(5, 0)].reasons[:2] == ["missing_category", "missing_last"]
     assert "missing_trans_num" in checked[(5, 0)].reasons
 
@@ -136,12 +138,13 @@ def test_made_up_refusal_phrases(spark):
     # Made-up assistant answers for the test.
     rows = [(1, 1, "assistant", "Sorry, I CANNOT help with that."), (1, 2, "user", "sorry"),
             (2, 1, "assistant", "Great answer, thanks!"), (3, 1, "assistant", "I am unableto parse"),
-            (4, 1, "assistant", None)]
+            (4, 1, "assistant", None), (5, 1, "assistant", "\u0130stanbul GOOD")]
     df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     got = {r.conv_id: r for r in monitoring.text_descriptors(df).collect()}
     assert got[1].refusal and got[1].words == 6
     assert got[2].sentiment == 2 and not got[2].refusal
-    assert not got[3].refusal and got[4].refusal is None and len(got) == 4
+    assert not got[3].refusal and got[4].refusal is None and len(got) == 5
+    assert got[5].words == 2 and got[5].sentiment == 1
 
 
 def test_insert_new_only_first_write_wins(spark, any_folder, scratch):

@@ -55,6 +55,13 @@ def test_describe_columns(card, card_pd):
         assert (got[c]["count"], got[c].distinct_count, got[c].top, got[c].freq) == (len(s), len(vc), top, vc.max())
 
 
+def test_describe_columns_without_values(spark):
+    df = spark.createDataFrame([(None, float("nan"), None, "x")], "amt double, lat double, city string, state string")
+    got = {r.column_name: (r.kind, r["count"], r.distinct_count, r.top) for r in profile.describe_columns(df).collect()}
+    assert got == {"amt": ("numeric", 0, None, None), "lat": ("numeric", 0, None, None),
+                   "city": ("text", 0, 0, None), "state": ("text", 1, 1, "x")}
+
+
 def test_correlation_matrix(card, card_pd):
     got = {(r.col_a, r.col_b): r.corr for r in profile.correlation_matrix(card).collect()}
     for a in CARD_NUMERIC_COLUMNS:

@@ -137,3 +137,16 @@ def test_scheduled_etl_loads_the_given_day(spark, sf0001, scratch):
     rec = etl.run_daily_etl(spark, sf0001, run_date=dt.date(2025, 9, 20), fact_path=scratch + "/fact").collect()
     assert len(rec) == 1 and str(rec[0].date) == "2025-09-20"
     assert rec[0].lost_count == rec[0].source_count - rec[0].loaded_count
+
+
+def test_check_groups_make_up_the_report(spark, any_folder):
+    tx, users, merchants, events = (read_table(spark, any_folder, n)
+                                    for n in ("transactions", "users", "merchants", "fraud_events"))
+    as_of = dt.datetime(2025, 11, 1)
+    nulls = quality.dq_nulls(tx, users, merchants)
+    groups = [nulls, quality.dq_domains(tx), quality.dq_references(tx, users, merchants, events),
+              quality.dq_business_rules(tx, as_of)]
+    assert [g.count() for g in groups] == [7, 4, 3, 3]
+    report = quality.dq_report(tx, users, merchants, events, as_of)
+    assert sorted(map(tuple, report.collect())) == sorted(tuple(r) for g in groups for r in g.collect())
+    assert "Join" not in nulls._jdf.queryExecution().executedPlan().toString()

@@ -4,6 +4,7 @@ and brute-force checks on the sample tables."""
 import datetime as dt
 import json
 import math
+import os
 
 import pandas as pd
 import pytest
@@ -211,3 +212,19 @@ def test_fallback_with_runs_cut_at_pauses_matches_whole_users(spark, any_folder)
     whole = {r.transaction_id: (r.base_risk, r.score) for r in scoring.fallback_score(risk).collect()}
     runs = {r.transaction_id: (r.base_risk, r.score) for r in scoring.fallback_score(risk, rows_per_task=1).collect()}
     assert whole == runs
+
+
+def test_scored_and_rejected_requests_are_all_requests(spark, any_folder, scratch):
+    """Requests without id, time or known user, made from the payments, are scored or listed with a reason."""
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    tx, users = read_table(spark, any_folder, "transactions"), read_table(spark, any_folder, "users")
+    n = F.pmod(F.xxhash64("transaction_id"), F.lit(10))
+    tx.select(*[F.when(n == i, None).otherwise(F.col(c)).alias(c) if c in ("created_at", "transaction_id") else F.col(c)
+                for i, c in enumerate(tx.columns)]).write.parquet(f"{folder}/transactions.parquet")
+    users.sample(0.9, seed=1).write.parquet(f"{folder}/users.parquet")
+    scored = scoring_jobs.score_transactions(spark, folder, out_dir=out)
+    rejected = spark.read.parquet(f"{out}/requests/valid=false")
+    assert scored.count() + rejected.count() == tx.count()
+    reasons = {r[0] for r in rejected.select(F.explode("reasons")).distinct().collect()}
+    assert "unknown_user" in reasons and scored.filter("transaction_id like 'txn_2025%'").count() > 0
+    assert scored.filter("transaction_id is null").count() == 0
