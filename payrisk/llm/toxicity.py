@@ -35,7 +35,7 @@ SHORTEST, LONGEST = 4, 12
 PART = 24
 
 #: Bytes of text whose different words are compared together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 #: A landmark singles out at least so many, and such a share, of the sample's toxic texts.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.01
