@@ -37,6 +37,9 @@ PART = 24
 #: Bytes of text whose different words are compared together.
 CHUNK_BYTES = 2 << 20
 
+#: Words near a landmark that are compared with it together; this bounds the kernel's working memory.
+NEAR_ROWS = 256
+
 #: A landmark singles out at least so many, and such a share, of the sample's toxic texts.
 LEAST_TEXTS, LEAST_SHARE = 3, 0.01
 
@@ -128,11 +131,12 @@ class ToxicityModel:
         """
         out = np.zeros((len(rows), len(self.landmarks)), np.float32)
         for j, landmark in enumerate(self.landmarks):
-            near = np.flatnonzero(nearly_holds(rows, landmark))
-            if len(near):
-                width = len(landmark) + 2
+            width = len(landmark) + 2
+            own = subsequence_kernel(np.frombuffer(landmark, np.uint8)[None], landmark)
+            holders = np.flatnonzero(nearly_holds(rows, landmark))
+            for i in range(0, len(holders), NEAR_ROWS):
+                near = holders[i:i + NEAR_ROWS]
                 cut = np.lib.stride_tricks.sliding_window_view(np.pad(rows[near], ((0, 0), (0, 2))), width, axis=1)
-                own = subsequence_kernel(np.frombuffer(landmark, np.uint8)[None], landmark)
                 kernel = subsequence_kernel(cut.reshape(-1, width), landmark).reshape(len(near), -1).max(1)
                 out[near, j] = np.minimum(kernel / own[0], 1) ** 2  # a kernel as well, with a wider gap
         return out
