@@ -57,10 +57,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents outside the fold that is held out for tests."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    learned = documents.where(toxicity.fold(F.col("doc_id"), 4) != 2).join(labels, "doc_id")
-    return toxicity.train_toxicity(learned)
+    documents = read_table(spark, folder, "documents").where(toxicity.fold(F.col("doc_id"), 4) != 2)
+    return toxicity.train_toxicity(documents, read_table(spark, folder, "labels"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,9 +202,10 @@ def telling_parts(sample: DataFrame, least: float) -> DataFrame:
     parts = (sample.select("number", "label", F.explode(framed).alias("word"))
              .where(F.octet_length("word") >= SHORTEST).select("*", starts)
              .select("number", "label", "word", F.substring("word", F.col("at"), F.lit(SHORTEST)).alias("part")))
-    toxic = F.when(F.col("label") == 1, F.struct("number", "word"))
-    grouped = parts.groupBy("part").agg(F.min("label").alias("label"), F.collect_set(toxic).alias("found"))
-    return grouped.where((F.col("label") == 1) & (F.size(F.array_distinct("found.number")) >= least)).select("part", "found")
+    telling = (parts.groupBy("part").agg(F.min("label").alias("least"), F.countDistinct("number").alias("texts"))
+               .where((F.col("least") == 1) & (F.col("texts") >= least)).select("part"))
+    return (parts.where("label = 1").join(telling, "part")
+            .groupBy("part").agg(F.collect_set(F.struct("number", "word")).alias("found")))
 
 
 def choose_landmarks(parts: Iterable[tuple[bytes, Sequence[tuple[int, bytes]]]], count: int = LANDMARKS) -> list[bytes]:
@@ -263,22 +264,38 @@ def fit_probability(margin: np.ndarray, labels: np.ndarray) -> tuple[float, floa
     return float(beta[0]), float(beta[1])
 
 
-def train_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic",
-                   sample_toxic: int = SAMPLE_TOXIC, sample_clean: int = SAMPLE_CLEAN) -> ToxicityModel:
-    """Learn from labelled texts: 1 is toxic, 0 is not; rows with a null text or label are left out.
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str,
+                    sample_toxic: int, sample_clean: int) -> DataFrame:
+    """``number``, ``label`` and different ``words`` of at most so many different texts of each class.
 
-    At most ``sample_toxic`` and ``sample_clean`` texts are used, chosen by a
+    Texts are chosen by their hashes, so that only ids and hashes are joined
+    with the labels and sorted; equal texts count once.
+    """
+    hashed = docs.where(F.col(text).isNotNull()).select(
+        F.col(doc_id).alias("id"), F.xxhash64(text).alias("number"), F.col(text).alias("text"))
+    known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    keys = stored(hashed.select("id", "number").join(known, "id")
+                  .groupBy("number", "label").agg(F.min("id").alias("id")), "labelled-texts")
+    take = lambda value, n: keys.where(F.col("label") == value).orderBy("number").limit(n)
+    words = F.array_remove(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")), "")
+    chosen = F.broadcast(take(1, sample_toxic).union(take(0, sample_clean)))
+    return stored(hashed.join(chosen, ["id", "number"]).dropDuplicates(["number", "label"])
+                  .select("number", "label", words.alias("words")), "labelled-sample")
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                   label: str = "toxic", sample_toxic: int = SAMPLE_TOXIC,
+                   sample_clean: int = SAMPLE_CLEAN) -> ToxicityModel:
+    """Learn from the texts that ``labels`` has ids of: 1 is toxic, 0 is not.
+
+    Rows with a null text, id or label are left out.  At most
+    ``sample_toxic`` and ``sample_clean`` different texts are used, chosen by a
     hash of the text so that order and layout of the table don't matter.  The
     driver gets only parts of words that tell the classes apart, and the
     sample's matches with the landmarks.  With texts of one class only, or
     none, the model gives every text the share of toxic ones.
     """
-    words = F.array_remove(F.array_distinct(F.split(F.lower(F.col(text)), r"[\x20\x09-\x0D]+")), "")
-    rows = labelled.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("order"), F.col(label).cast("int").alias("label"), words.alias("words"))
-    take = lambda value, n: rows.where(F.col("label") == value).orderBy("order").limit(n)
-    sample = stored(take(1, sample_toxic).union(take(0, sample_clean))
-                    .withColumn("number", F.monotonically_increasing_id()), "labelled-sample")
+    sample = labelled_sample(docs, labels, doc_id, text, label, sample_toxic, sample_clean)
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
     found = telling_parts(sample, max(LEAST_TEXTS, LEAST_SHARE * toxic)).toLocalIterator()
