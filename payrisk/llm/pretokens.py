@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from payrisk.llm.text import mix
+from payrisk.llm.text import span_hashes
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
@@ -28,8 +28,6 @@ SPECIAL = re.compile(r"'(?:[stmd]|re|ve|ll)|<\|")
 #: Characters handled at once; a longer text is handled alone.
 CHUNK_CHARS = 1 << 21
 
-_BASE = 0x9E3779B97F4A7C15
-
 
 @lru_cache(maxsize=1)
 def kinds() -> np.ndarray:
@@ -43,21 +41,11 @@ def kinds() -> np.ndarray:
     return kind
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    base, inverse = np.full(n, _BASE, np.uint64), np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-    base[0] = inverse[0] = 1
-    return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
-
-
 class Pieces:
     """The pieces of some texts: each distinct one once, and each text as numbers of distinct pieces."""
 
     def __init__(self, texts: list[str], codes: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        power, inverse = _powers(max(CHUNK_CHARS, 1 << int(len(codes)).bit_length()))
-        total = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum((codes + np.uint32(1)) * power[:len(codes)], out=total[1:])
-        keys = mix((total[ends] - total[starts]) * inverse[starts])
+        keys = span_hashes(codes, starts, ends, letters=None)
         _, first, self.number = np.unique(keys, return_index=True, return_inverse=True)
         self.starts, self.ends, self.codes = starts[first], ends[first], codes
         self.first = np.searchsorted(starts, offsets)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import (decontaminate, licenses, near_duplicates, ngram_trie, token_files, toxicity, url_filter, weak_quality, word_bpe)
+from payrisk.llm import (decontaminate, hard_negatives, licenses, near_duplicates, ngram_trie, page_text, phrases,
+                         token_files, toxicity, url_filter, weak_quality, word_bpe)
 from payrisk.session import new_output_dir
 from payrisk.sources.tables import read_table
 
@@ -77,3 +78,28 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document, by a model that doesn't learn from the fold marked ``held_out``."""
     documents = read_table(spark, folder, "documents")
     return ngram_trie.score_texts(documents, toxicity.fold(F.col("doc_id"), 10) == 0)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.find_phrases(read_table(spark, folder, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    Components are rounded down to 256ths, so scores are exact.  A seventh of
+    the rows gets the next label, as if mislabelled, so that close vectors
+    with different labels exist.
+    """
+    rows = read_table(spark, folder, "embeddings").where(
+        "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = rows.select("vec_id", label.alias("label"), vector.alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)

@@ -9,7 +9,6 @@ instead of a Python step for each word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,24 +40,35 @@ def mix(x: np.ndarray) -> np.ndarray:
 _LETTER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to n-1 of an odd base modulo 2**64, and of its inverse."""
-    base = np.full(n, _BASE, np.uint64)
-    inverse = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-    base[0] = inverse[0] = 1
-    return np.multiply.accumulate(base), np.multiply.accumulate(inverse)
+def _powers(base: int, n: int) -> np.ndarray:
+    """Powers 0 to n-1 modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans ``data[start:end]``; equal spans have equal hashes."""
+#: Bytes whose powers are tabled; the powers of later bytes are products of two.
+_ROW = 1 << 16
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_IN_ROW, _IN_ROW_INVERSE = _powers(_BASE, _ROW), _powers(_INVERSE, _ROW)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray | None = _LETTER) -> np.ndarray:
+    """64-bit hashes of the spans ``data[start:end]`` of bytes; equal spans have equal hashes.
+
+    Without ``letters``, a value for each byte, ``data`` may hold code points.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(max(CHUNK_BYTES, 1 << int(len(data)).bit_length()))
+    rows = len(data) // _ROW + 1
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[data] * power[:len(data)], out=total[1:])
-    value = (total[ends] - total[starts]) * inverse[starts]
-    return mix(value + (ends - starts).astype(np.uint64))
+    for row, power in enumerate(_powers(pow(_BASE, _ROW, 1 << 64), rows)):
+        part = data[row * _ROW:(row + 1) * _ROW]
+        values = part + np.uint64(1) if letters is None else letters[part]
+        np.multiply(values * _IN_ROW[:len(part)], power, out=total[row * _ROW + 1:row * _ROW + 1 + len(part)])
+    np.cumsum(total, out=total)
+    inverse = _IN_ROW_INVERSE[starts % _ROW] * _powers(pow(_INVERSE, _ROW, 1 << 64), rows)[starts // _ROW]
+    return mix((total[ends] - total[starts]) * inverse + (ends - starts).astype(np.uint64))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
