@@ -137,6 +137,17 @@ class Chunks:
         return keys, at[first], times
 
 
+def filter_of(keys: DataFrame) -> np.ndarray:
+    """A filter of fixed size with a bit for each ``key``; a few others may have one too."""
+    place = F.pmod("key", F.lit(FILTER_BITS))
+    pieces = keys.groupBy((place / PIECE_BITS).cast("int").alias("piece")).agg(
+        F.bitmap_construct_agg(place % PIECE_BITS).alias("bits"))
+    out = np.zeros((FILTER_BITS // PIECE_BITS, PIECE_BITS // 8), np.uint8)
+    for piece, bits in pieces.collect():
+        out[piece] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
 def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys & np.uint64(FILTER_BITS - 1)
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
@@ -146,8 +157,8 @@ def frequent_keys(parts: DataFrame, size: int, shorter, least: int) -> np.ndarra
     """A filter with a bit for each phrase of ``size`` words that may occur ``least`` times.
 
     Only phrases are counted whose first and last ``size - 1`` words may both
-    be frequent, by the filter ``shorter``.  The filter has a fixed size: when
-    it fills up, more is counted in vain, and the result stays the same.
+    be frequent, by the filter ``shorter``.  When the filter fills up, more is
+    counted in vain, and the result stays the same.
     """
     def count(batches):
         for batch in parts_of(batches):
@@ -159,14 +170,8 @@ def frequent_keys(parts: DataFrame, size: int, shorter, least: int) -> np.ndarra
             keys, _, times = chunks.counts(at, chunks.keys(at, size))
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "f"])
 
-    keys = parts.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    place = F.pmod("key", F.lit(FILTER_BITS))
-    pieces = keys.groupBy((place / PIECE_BITS).cast("int").alias("piece")).agg(
-        F.bitmap_construct_agg(place % PIECE_BITS).alias("bits"))
-    out = np.zeros((FILTER_BITS // PIECE_BITS, PIECE_BITS // 8), np.uint8)
-    for piece, bits in pieces.collect():
-        out[piece] = np.frombuffer(bits, np.uint8)
-    return out.reshape(-1)
+    keys = parts.mapInArrow(count, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+    return filter_of(keys.where(F.col("f") >= least))
 
 
 def count_phrases(parts: DataFrame, frequent, least: int) -> DataFrame:
@@ -188,13 +193,14 @@ def count_phrases(parts: DataFrame, frequent, least: int) -> DataFrame:
     return rows.groupBy("lang", "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
-def spellings(docs: DataFrame, frequent) -> DataFrame:
-    """``hash`` and ``word`` of the words that are frequent in a language of rows of ``lang`` and ``text``."""
+def spellings(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """``hash`` and ``word`` of the words of rows of ``lang`` and ``text`` whose hash is a ``key`` of ``hashes``."""
+    chosen = docs.sparkSession.sparkContext.broadcast(filter_of(hashes))
+
     def find(batches):
         for batch in parts_of(batches):
-            data, hashes, start, end, texts, _ = split_words(batch.column(1))
-            text = np.searchsorted(texts, start, side="right") - 1
-            at = np.flatnonzero(holds(frequent.value, mix(windows(hashes, 1) ^ tongues(batch.column(0))[text])))
+            data, hashes, start, end, _, _ = split_words(batch.column(1))
+            at = np.flatnonzero(holds(chosen.value, hashes))
             keys, first = np.unique(hashes[at], return_index=True)
             whole = data.tobytes()
             words = [whole[a:b] for a, b in zip(start[at[first]].tolist(), end[at[first]].tolist())]
@@ -231,10 +237,7 @@ def find_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lea
     frequent = None
     for size in range(1, LONGEST + 1):
         longer = frequent_keys(parts, size, frequent, least)
-        if size == 1:
-            single = frequent = send(longer)
-        else:
-            frequent = send(frequent.value | longer)
+        frequent = send(longer if frequent is None else frequent.value | longer)
     known = stored(count_phrases(parts, frequent, least), "phrases")
     total = parts.groupBy("lang").agg(F.sum(F.col("n") * F.col("times")).alias("n"))
     candidates = known.where(F.size("words") > 1).withColumnRenamed("f", "a")
@@ -255,8 +258,11 @@ def find_phrases(docs: DataFrame, *, text: str = "text", lang: str = "lang", lea
         "(cast(l as decimal(19,0)) * cast(r as decimal(19,0)))"))
     scored = cuts.groupBy("lang", "words").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("best"))
 
-    spelled = scored.select("lang", "best", "words", F.posexplode("words").alias("i", "hash"))
-    spelled = spelled.join(spellings(rows, single), "hash").groupBy("lang", "words").agg(
+    # Only equal scores and counts are ordered by words, so few phrases have to be spelled out.
+    ahead = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("best.a"))
+    leading = stored(scored.withColumn("ahead", F.rank().over(ahead)).where(F.col("ahead") <= top), "leading-phrases")
+    spelled = leading.select("lang", "best", "words", F.posexplode("words").alias("i", "hash"))
+    spelled = spelled.join(spellings(rows, spelled.select(F.col("hash").alias("key"))), "hash").groupBy("lang", "words").agg(
         F.first("best").alias("best"), F.sort_array(F.collect_list(F.struct("i", "word"))).alias("spelled"))
     phrases = spelled.select("lang", "best.*", F.array_join("spelled.word", " ").alias("phrase"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
