@@ -61,21 +61,42 @@ def velocity_1h(transactions: DataFrame) -> DataFrame:
         .select("transaction_id", "user_id", "created_at", F.col("velocity_1h").cast("bigint"))
 
 
+def payment_ids(requests: DataFrame, order: Sequence[Column], taken: DataFrame | None = None) -> DataFrame:
+    """Add ``payment_id``: ``txn_<yyyyMMddHHmmss>_<last 4 of user_id>`` from the creation time.
+
+    Requests that would share an id are numbered in ``order``: the first keeps
+    it, and the others get an ending like ``_000002``.  Numbering goes on after
+    the ids in ``taken`` (column ``transaction_id``), so none is given twice.
+    Without creation time, the time is fourteen zeros.
+    """
+    time = F.coalesce(F.date_format("created_at", "yyyyMMddHHmmss"), F.lit("0" * 14))
+    base = F.concat(F.lit("txn_"), time, F.lit("_"), F.substring(F.coalesce("user_id", F.lit("")), -4, 4))
+    numbered = requests.withColumn("_base", base)
+    numbered = numbered.withColumn("_n", F.row_number().over(Window.partitionBy("_base").orderBy(*order)))
+    if taken is not None:
+        # The ending has six digits at least, more than the part of the user id, so an id can be read in one way only.
+        parts = r"(?s)^(txn_\d{14}_.{0,4}?)(?:_(\d{6,}))?$"
+        used = taken.filter(F.col("transaction_id").rlike(parts)).select(
+            F.regexp_extract("transaction_id", parts, 1).alias("_base"),
+            F.coalesce(F.expr(f"try_cast(regexp_extract(transaction_id, r'{parts}', 2) as long)"), F.lit(1)).alias("_last"))
+        used = used.groupBy("_base").agg(F.max("_last").alias("_last"))
+        numbered = numbered.join(used, "_base", "left").withColumn("_n", F.col("_n") + F.coalesce("_last", F.lit(0)))
+        numbered = numbered.drop("_last")
+    ending = F.when(F.col("_n") == 1, "").otherwise(F.concat(F.lit("_"), F.lpad(
+        F.col("_n").cast("string"), F.greatest(F.lit(6), F.length(F.col("_n").cast("string"))), F.lit("0"))))
+    return numbered.withColumn("payment_id", F.concat("_base", ending)).drop("_base", "_n")
+
+
 def assign_transaction_ids(requests: DataFrame) -> DataFrame:
-    """Keep a supplied ``transaction_id``; otherwise build
-    ``txn_<yyyyMMddHHmmss>_<last 4 of user_id>`` from the creation time, with
-    ``_2``, ``_3``... appended to the second and later requests that would
-    share an id (in creation time order, then user id)."""
+    """Keep a supplied ``transaction_id``; otherwise number the request (see ``payment_ids``), in the
+    order of creation time and user id, so that it gets an id that no other request has.
+    Requests without creation time stay without id."""
+    supplied = requests.filter(F.col("transaction_id").isNotNull())
     missing = requests.filter(F.col("transaction_id").isNull())
-    base = F.concat(F.lit("txn_"), F.date_format("created_at", "yyyyMMddHHmmss"), F.lit("_"),
-                    F.substring(F.coalesce(F.col("user_id"), F.lit("")), -4, 4))
-    df = missing.withColumn("_base", base)
-    tie = F.xxhash64(*[F.col(c) for c in requests.columns])
-    w = Window.partitionBy("_base").orderBy(F.col("created_at").asc_nulls_last(), F.col("user_id").asc_nulls_last(), tie)
-    n = F.row_number().over(w)
-    generated = F.when(n == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), n.cast("string")))
-    named = df.withColumn("transaction_id", generated).drop("_base")
-    return requests.filter(F.col("transaction_id").isNotNull()).unionByName(named)
+    order = [F.col("created_at").asc_nulls_last(), F.col("user_id").asc_nulls_last(), F.xxhash64(*requests.columns)]
+    named = payment_ids(missing, order, supplied)
+    named = named.withColumn("transaction_id", F.when(F.col("created_at").isNotNull(), F.col("payment_id"))).drop("payment_id")
+    return supplied.unionByName(named)
 
 
 def validate_requests(transactions: DataFrame) -> DataFrame:
@@ -120,6 +141,22 @@ def check_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
             .select("*", "_user.avg_amount", "_user.total_transactions").drop("_user"))
 
 
+def take_in(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Requests with ``accepted``, ``reasons`` and, if accepted, a ``payment_id`` of their own.
+
+    ``transaction_id`` only tells the requests apart.  Besides the rules of
+    ``validate_requests``, a valid request whose user isn't stored has the
+    reason ``unknown_user``.  The same requests always get the same ids.
+    """
+    known = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
+    checked = validate_requests(requests).join(known, "user_id", "left")
+    unknown = F.col("valid") & F.col("_known").isNull()
+    reasons = F.when(unknown, F.array(F.lit("unknown_user"))).otherwise(F.col("reasons"))
+    checked = checked.withColumns({"accepted": F.col("valid") & ~unknown, "reasons": reasons}).drop("valid", "_known")
+    accepted = payment_ids(checked.filter("accepted"), [F.col("created_at").asc_nulls_last(), F.col("transaction_id")])
+    return accepted.unionByName(checked.filter("not accepted").withColumn("payment_id", F.lit(None).cast("string")))
+
+
 def user_context(transactions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach stored user figures; return (accepted, rejected) payments.
 
@@ -140,13 +177,14 @@ RISK_FEATURE_NAMES = ["amount", "hour", "velocity", "avg_amount", "user_total_tx
                       "new_user"]
 
 
-def risk_features(transactions: DataFrame, users: DataFrame) -> DataFrame:
+def risk_features(transactions: DataFrame, users: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The ten-number risk vector of each payment with amount and time whose
-    user is known, with ``user_id`` and ``created_at`` kept for later steps."""
+    user is known, with ``user_id`` and ``created_at`` kept for later steps;
+    ``carry`` names more columns to keep."""
     # Velocity counts every payment of the user, with or without an amount.
-    tx = with_velocity(transactions.select("transaction_id", "user_id", "created_at", "amount")) \
+    tx = with_velocity(transactions.select("transaction_id", "user_id", "created_at", "amount", *carry)) \
         .filter(F.col("amount").isNotNull())
-    return risk_vector(tx.join(users.select("user_id", "avg_amount", "total_transactions"), "user_id", "inner"))
+    return risk_vector(tx.join(users.select("user_id", "avg_amount", "total_transactions"), "user_id", "inner"), carry)
 
 
 def risk_vector(payments: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -20,11 +20,14 @@ def load_fact(spark: SparkSession, folder: str) -> DataFrame:
                            read_table(spark, folder, "merchants"))
 
 
-def publish_mart(spark: SparkSession, mart: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write a mart partitioned by ``date`` (re-runs replace their dates) and
-    return the written table."""
+def publish_mart(spark: SparkSession, mart: DataFrame, name: str, path: str | None = None,
+                 day: date | None = None) -> DataFrame:
+    """Write a mart partitioned by ``date`` and return the written table.
+
+    A run for one ``day`` replaces that date, and a run for all days the
+    whole table, so dates that have no rows any more end up empty."""
     path = path or new_output_dir(spark, name)
-    write_partitioned(mart, path, ["date"])
+    write_partitioned(mart, path, ["date"], only={"date": day.isoformat()} if day else None, complete=day is None)
     return read_back(spark, path, mart)
 
 
@@ -89,7 +92,7 @@ def nightly_marts(spark: SparkSession, folder: str, day: date | None = None,
     root = mart_root or new_output_dir(spark, "marts")
     written = {}
     for name, build in MARTS.items():
-        written[name] = publish_mart(spark, build(fact), name, f"{root}/{name}")
+        written[name] = publish_mart(spark, build(fact), name, f"{root}/{name}", day)
     suspicious = marts.suspicious_hours(written["hourly_patterns"])
     suspicious.write.mode("overwrite").parquet(f"{root}/suspicious_hours")
     n_susp = spark.read.parquet(f"{root}/suspicious_hours").count()

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import cards, encoding, evaluation, knn, models, sampling
+from payrisk.operators import cards, encoding, evaluation, knn, models, sampling, scoring
 from payrisk.operators.encoding import CardFeatureModel
 from payrisk.plans.common import DEFAULT_AS_OF_DATE
 from payrisk.session import new_output_dir, shared_dir, use_utc
@@ -129,6 +129,44 @@ def train_svm(spark: SparkSession, folder: str, balanced: bool = False) -> DataF
     return pred.select("trans_num", "is_fraud", "split", "margin", "prediction")
 
 
+def train_payment_model(spark: SparkSession, folder: str, seed: int = 42, model_dir: str | None = None) -> DataFrame:
+    """Fit a logistic regression on the ten risk features to the stored verdicts.
+
+    A fifth of each label's payments is held out.  ``model_dir`` gets the
+    coefficients and intercept, for unscaled features as ``model_score`` takes
+    them (see ``payment_model``), and the accuracy on the held-out payments.
+    """
+    use_utc(spark)
+    model_dir = model_dir or f"{registry(spark)}/payment-{uuid.uuid4().hex[:12]}"
+    # Velocity counts payments without a verdict too, so these are dropped after the features are made.
+    risk = scoring.risk_features(read_table(spark, folder, "transactions"), read_table(spark, folder, "users"), ["is_fraud"])
+    risk = risk.filter(F.col("is_fraud").isNotNull()).withColumnRenamed("is_fraud", "verdict")
+    risk = risk.withColumn("_rid", F.concat_ws("#", "transaction_id", "user_id", "created_at", "amount"))
+    sampling.stratified_split(risk, "verdict", seed=seed).write.parquet(f"{model_dir}/rows")
+    rows = spark.read.parquet(f"{model_dir}/rows")
+    train = rows.filter("split = 'train'").select(array_to_vector("features").alias("features"),
+                                                  F.col("verdict").cast("double").alias("label"))
+    coefficients, intercept = [0.0] * len(scoring.RISK_FEATURE_NAMES), 0.0
+    if not train.isEmpty():
+        # Features are scaled for fitting; the coefficients come back for unscaled ones.
+        model = LogisticRegression(maxIter=1000, standardization=True).fit(train)
+        coefficients, intercept = model.coefficients.toArray().tolist(), float(model.intercept)
+    scored = scoring.model_score(rows, coefficients, intercept, carry=["verdict", "split"]).select(
+        "transaction_id", F.col("verdict").alias("is_fraud"), "split", "fraud_probability",
+        (F.col("fraud_probability") >= 0.7).alias("flagged"))
+    right = scored.filter("split = 'test'").agg(F.avg((F.col("flagged") == F.col("is_fraud")).cast("double"))).first()[0]
+    spark.createDataFrame([(coefficients, intercept, right)],
+                          "coefficients array<double>, intercept double, test_accuracy double"
+                          ).write.mode("overwrite").parquet(f"{model_dir}/model")
+    return scored
+
+
+def payment_model(spark: SparkSession, model_dir: str) -> tuple[list[float], float]:
+    """Coefficients and intercept of a model that ``train_payment_model`` saved, for ``model_score``."""
+    saved = spark.read.parquet(f"{model_dir}/model").first()
+    return saved["coefficients"], saved["intercept"]
+
+
 def feature_importance(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The forest's most important encoded features."""
     clf, _ = _train_and_predict(spark, folder, "random_forest", "random_forest", trees=100)

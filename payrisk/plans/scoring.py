@@ -3,12 +3,12 @@ and the fan-out of scored payments to topics, documents, audit and graph."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import graph, publish, scoring
+from payrisk.operators import graph, profiles, publish, scoring
 from payrisk.plans.common import DEFAULT_AS_OF
 from payrisk.session import new_output_dir, use_utc
 from payrisk.sources.sinks import append_new_by_key
@@ -42,6 +42,32 @@ def user_context(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return accepted.select("transaction_id", "user_id", "user_total_transactions", "user_avg_amount", "user_country")
 
 
+def payment_intake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Take in payment requests without id: accepted ones go onward under an id
+    of their own (``requests/accepted=true``), rejected ones with their reasons."""
+    out_dir = out_dir or new_output_dir(spark, "payment_intake")
+    taken = scoring.take_in(_t(spark, folder, "transactions"), _t(spark, folder, "users"))
+    taken.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_dir}/requests")
+    stored = spark.read.schema(taken.schema).parquet(f"{out_dir}/requests")
+    return stored.select(F.col("transaction_id").alias("request_id"), "accepted", "reasons", "payment_id")
+
+
+def refresh_user_profiles(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          now: datetime | None = None) -> DataFrame:
+    """Write the users table anew, with payment counts and average amounts that
+    follow from the payments; scoring reads it from ``out_dir``."""
+    out_dir = out_dir or new_output_dir(spark, "user_profiles")
+    users = _t(spark, folder, "users")
+    fresh = profiles.refreshed_profiles(users, _t(spark, folder, "transactions"), now or datetime.now(timezone.utc))
+    fresh.write.mode("overwrite").parquet(f"{out_dir}/users.parquet")
+    return spark.read.schema(users.schema).parquet(f"{out_dir}/users.parquet")
+
+
+def review_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that policy sends to a human, with what the reviewer needs to decide."""
+    return profiles.review_cases(*(_t(spark, folder, n) for n in ("transactions", "fraud_events", "disputes")))
+
+
 def velocity_1h(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment's count of the same user's payments in the hour before it."""
     return scoring.velocity_1h(_t(spark, folder, "transactions"))

@@ -12,7 +12,7 @@ TEXT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       sort_cols: list[str] | None = None, fmt: str = "parquet", tasks: int | None = None,
-                      only: dict[str, str] | None = None) -> None:
+                      only: dict[str, str] | None = None, complete: bool = False) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite), so re-running
     a date replaces that date and leaves the others untouched.
@@ -24,6 +24,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
 
     ``only`` names one partition by all its columns: rows of others are left
     out, and the partition is replaced even when no row is left for it.
+    ``complete`` says that ``df`` is the whole table: partitions without rows
+    go as well.
     """
     spark = df.sparkSession
     n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -39,7 +41,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
             .format(fmt).save(f"{path.rstrip('/')}/{folder}"))
         return
     (out.write.mode("overwrite").options(**(TEXT_OPTIONS if fmt != "parquet" else {}))
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if complete else "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
         .save(path))

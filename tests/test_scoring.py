@@ -204,7 +204,7 @@ def test_generated_ids_keep_supplied_ones_and_suffix_collisions(spark):
     rows = [("given", "usr_aaaa1234", t), (None, "usr_bbbb1234", t), (None, "usr_cccc1234", t), (None, "x9", None)]
     df = spark.createDataFrame(rows, "transaction_id string, user_id string, created_at timestamp")
     got = sorted(r.transaction_id for r in scoring.assign_transaction_ids(df).collect() if r.transaction_id)
-    assert got == ["given", "txn_20250901123005_1234", "txn_20250901123005_1234_2"]
+    assert got == ["given", "txn_20250901123005_1234", "txn_20250901123005_1234_000002"]
 
 
 def test_fallback_with_runs_cut_at_pauses_matches_whole_users(spark, any_folder):
