@@ -99,16 +99,27 @@ def knn_brute(pdf, feats, k=5):
                 dist = math.sqrt(nf / p * ((vals[i, both] - vals[d, both]) ** 2).sum()) if p else math.inf
                 cands.append((dist, pdf._rid.iloc[d], vals[d, j]))
             cands.sort(key=lambda t: (t[0], t[1]))
-            out[(pdf.trans_num.iloc[i], f)] = float(np.mean([c[2] for c in cands[:k]]))
+            if all(c[0] == math.inf for c in cands):
+                cands, k_ = [(0, 0, v) for v in vals[~np.isnan(vals[:, j]), j]], None
+            else:
+                k_ = k
+            out[(pdf._rid.iloc[i], f)] = float(np.mean([c[2] for c in cands[:k_]]))
     return out
 
 
-def test_impute_knn_matches_brute_force(spark, sf0001):
-    card = sampling.with_row_id(read_table(spark, sf0001, "card_transactions"))
+@pytest.mark.parametrize("block_rows", [4096, 20])
+def test_impute_knn_matches_brute_force(spark, sf0001, monkeypatch, block_rows):
+    monkeypatch.setattr(knn, "BLOCK_ROWS", block_rows)
+    card = sampling.with_row_id(read_table(spark, sf0001, "card_transactions")).withColumn("trans_num", F.col("_rid"))
+    # More gaps than the table has: a tenth of the rows misses some features, and some rows miss all or all but one.
+    gap = F.pmod(F.xxhash64("_rid"), F.lit(300))
+    card = card.select("trans_num", "_rid", *[
+        F.when((gap < 10) & F.pmod(F.xxhash64("_rid", F.lit(c)), F.lit(2)).cast("boolean") | (gap == 20)
+               | (gap == 21) & F.lit(c != "amt"), None).otherwise(F.col(c)).alias(c) for c in knn.KNN_FEATURES])
     pdf = card.select("trans_num", "_rid", *knn.KNN_FEATURES).toPandas()
     for c in knn.KNN_FEATURES:
         pdf[c] = pdf[c].astype(float)
-    got = {(r.trans_num, r.feature): r.imputed for r in knn.impute_knn(card, chunk_rows=7).collect()}
+    got = {(r.trans_num, r.feature): r.imputed for r in knn.impute_knn(card).collect()}
     exp = knn_brute(pdf, knn.KNN_FEATURES)
     assert got.keys() == exp.keys() and exp
     for key, v in exp.items():
