@@ -14,6 +14,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,10 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return (pafs.LocalFileSystem(), path) if path.startswith("/") else pafs.FileSystem.from_uri(path)
 
 
+#: Stands in the files for a missing id; no other id is as small.
+NO_ID = -(1 << 63)
+
+
 class PieceEncoder:
     """Texts to ids with a byte-level vocabulary of the ``tokenizers`` library.
 
@@ -75,6 +80,12 @@ class PieceEncoder:
             yield self._library([text])[0] if odd[i] else b"".join([ids[p] for p in pieces.of_text(i)])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: str) -> PieceEncoder:
+    """An encoder that stays in the worker process, so that later tasks know the pieces of earlier ones."""
+    return PieceEncoder(vocabulary)
+
+
 class TokenFileWriter:
     """Writes documents one after the other; ``close`` adds their ids and the seek table."""
 
@@ -145,7 +156,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, *, doc
     Documents are in ascending order of ``doc_id``, a whole number, within and
     across files; ``end_id`` follows each.  Null and empty texts consist of the
     end id.  Rows that repeat an id are written each, in the order of their
-    texts; rows without id are an error.  The table has ``path``, ``first_doc``,
+    texts; rows without id come first.  The table has ``path``, ``first_doc``,
     ``last_doc``, ``n_docs``, ``n_tokens`` and ``start``, the tokens in all
     files before.  A task that runs again writes a file of another name, and
     the table lists only the files of tasks that ended well.
@@ -160,10 +171,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, *, doc
         for batch in batches:
             ids = batch.column(0).to_pylist()
             for first, texts in string_chunks(batch.column(1)):
-                encoder = encoder or PieceEncoder(shared.value)
+                encoder = encoder or encoder_of(shared.value)
                 writer = writer or TokenFileWriter(path)
                 for place, data in enumerate(encoder.encode(texts), first):
-                    writer.write(ids[place], data + end)
+                    writer.write(NO_ID if ids[place] is None else ids[place], data + end)
                     tokens += len(data) // 4 + 1
         if writer:
             writer.close()
@@ -189,7 +200,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     ids = file.tokens(place)
                     sizes[place], sums[place] = len(ids), zlib.crc32(ids.tobytes())
                 starts = start + np.cumsum(sizes) - sizes
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (file.doc_ids, starts, sizes, sums)],
+                ids = pa.array(file.doc_ids, pa.int64(), mask=file.doc_ids == NO_ID)
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(x, pa.int64()) for x in (starts, sizes, sums))],
                                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = files.select("path", "start").repartition(max(1, files.count()))
