@@ -2,8 +2,9 @@
 
 Benchmark items are cut into windows of neighbouring words.  A document's own
 windows are hashed as they are scanned, looked up in the set of item windows,
-and compared word by word on a hit.  Everything is one pass over the documents
-with built-in functions; only hits and one row for each document are shuffled.
+and compared word by word on a hit.  With a set that fits every executor this is
+one pass over the documents, which shuffles only hits and one row for each
+document; with a larger one, the hashes of all windows are shuffled as well.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.llm.storage import stored
+
 WINDOW = 10
 
 #: ASCII characters that separate words, before A-Z are put in lower case.
@@ -41,36 +44,49 @@ def item_windows(items: DataFrame, item_id: str, text: str, window: int) -> Data
             .withColumn("key", F.xxhash64("gram")))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``n_hit``, ``item_ids`` and ``clean``.
-
-    ``n_hit`` counts the words inside any item window, ``item_ids`` has the
-    items with such windows as sorted strings, and ``clean`` the runs of other
-    words as (first, size), first counted from 0.  A null or empty text has no
-    words.  Rows that repeat an id are taken as one document whose hits are
-    united.  Items without words or id match nothing; without any items or
-    documents the result has no hits or no rows.
-    """
-    grams = stored_windows = item_windows(items, item_id, item_text, window)
-    sizes = {r["size"]: r["n"] for r in stored_windows.groupBy("size").agg(F.count("*").alias("n")).collect()}
-    if sum(sizes.values()) <= BROADCAST_WINDOWS:
-        grams = F.broadcast(grams)
-    sizes = sorted(sizes) or [window]
-    split = docs.select(F.col(doc_id).alias("_id"), words_of(F.col(text)).alias("words"))
-    # Position -1 stands for the document itself, so that one without hits keeps a row.
-    at = split.select("_id", "words", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
+def positions(rows: DataFrame, sizes: list[int]) -> DataFrame:
+    """``at``, ``size`` and ``key`` (the hash) of each window of ``words``; position -1 stands for the row itself."""
+    at = rows.select("*", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
     at = at.withColumn("size", F.explode(F.array(*map(F.lit, sizes))) if len(sizes) > 1 else F.lit(sizes[0]))
-    own = F.slice("words", F.col("at") + 1, F.col("size"))
     at = at.where((F.col("at") >= 0) | (F.col("size") == sizes[0]))
     fits = (F.col("at") >= 0) & (F.col("at") + F.col("size") <= F.size("words"))
-    at = at.withColumn("key", F.when(fits, F.xxhash64(own)))
-    found = (at.join(grams.withColumnRenamed("size", "gram_size"), "key", "left")
-             .where((F.col("at") < 0) | (F.col("gram") == own))
-             .select("_id", F.size("words").alias("n"), "at", "size", "item_ids"))
+    return at.withColumn("key", F.when(fits, F.xxhash64(F.slice("words", F.col("at") + 1, F.col("size")))))
+
+
+def looked_up(rows: DataFrame, grams: DataFrame, sizes: list[int]) -> DataFrame:
+    """The same positions, hits only, by shuffling: first hashes alone, then the words of windows whose hash is known."""
+    rows = stored(rows, "document-words")
+    known = (positions(rows, sizes).where("key is not null").select("_row", "at", "size", "key")
+             .join(grams.select("key").distinct(), "key", "left_semi")
+             .groupBy("_row").agg(F.collect_list(F.struct("at", "size", "key")).alias("known")))
+    window = lambda at, size, key, own: F.struct(at.alias("at"), size.alias("size"), key.alias("key"), own.alias("own"))
+    itself = window(F.lit(-1), F.lit(0), F.lit(None).cast("long"), F.lit(None).cast("array<string>"))
+    hits = F.transform("known", lambda k: window(k["at"], k["size"], k["key"], F.slice("words", k["at"] + 1, k["size"])))
+    return rows.join(known, "_row", "left").select(
+        "_id", "_row", "_digest", F.size("words").alias("n"),
+        F.inline(F.when(F.col("known").isNull(), F.array(itself)).otherwise(F.concat(F.array(itself), hits))))
+
+
+def passages(docs: DataFrame, items: DataFrame, doc_id: str, text: str, item_id: str, item_text: str,
+             window: int) -> DataFrame:
+    """``find_passages`` with the digest of each row's text as ``_digest``."""
+    grams = stored(item_windows(items, item_id, item_text, window), "item-windows")
+    sizes = {r["size"]: r["n"] for r in grams.groupBy("size").agg(F.count("*").alias("n")).collect()}
+    small = sum(sizes.values()) <= BROADCAST_WINDOWS
+    sizes = sorted(sizes) or [window]
+    grams = grams.withColumnRenamed("size", "gram_size")
+    rows = docs.select(F.col(doc_id).alias("_id"), F.monotonically_increasing_id().alias("_row"),
+                       F.xxhash64(text).alias("_digest"), words_of(F.col(text)).alias("words"))
+    if small:
+        found = positions(rows, sizes).join(F.broadcast(grams), "key", "left")
+        own, n = F.slice("words", F.col("at") + 1, F.col("size")), F.size("words")
+    else:
+        found = looked_up(rows, grams, sizes).join(grams, "key", "left")
+        own, n = F.col("own"), F.col("n")
     hit = F.col("at") >= 0
-    united = found.groupBy("_id").agg(
-        F.max("n").alias("n_words"),
+    found = found.where(~hit | (F.col("gram") == own)).select("_id", "_row", "_digest", n.alias("n"), "at", "size", "item_ids")
+    united = found.groupBy("_row").agg(
+        F.first("_id").alias("_id"), F.first("_digest").alias("_digest"), F.max("n").alias("n_words"),
         F.sort_array(F.collect_set(F.when(hit, F.struct("at", "size")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(hit, F.col("item_ids")))))).alias("item_ids"))
     run = lambda first, end: F.struct(first.alias("first"), (end - first).alias("size"))
@@ -85,21 +101,38 @@ def find_passages(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id",
     clean = united.withColumn("clean", gaps)
     clean_words = F.aggregate("clean", F.lit(0), lambda total, part: total + part["size"])
     return clean.select(F.col("_id").alias(doc_id), F.col("n_words").cast("long"),
-                        (F.col("n_words") - clean_words).cast("long").alias("n_hit"), "item_ids", "clean")
+                        (F.col("n_words") - clean_words).cast("long").alias("n_hit"), "item_ids", "clean", "_digest")
+
+
+def find_passages(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                  item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> DataFrame:
+    """One row per document: its id, ``n_words``, ``n_hit``, ``item_ids`` and ``clean``.
+
+    ``n_hit`` counts the words inside any item window, ``item_ids`` has the
+    items with such windows as sorted strings, and ``clean`` the runs of other
+    words as (first, size), first counted from 0.  A null or empty text has no
+    words.  Rows that repeat an id or have none are documents of their own.
+    Items without words or id match nothing; without any items or documents
+    the result has no hits or no rows.
+    """
+    return passages(docs, items, doc_id, text, item_id, item_text, window).drop("_digest")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                    drop_documents: bool = False, **options) -> DataFrame:
+                    item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
+                    drop_documents: bool = False) -> DataFrame:
     """The documents with the words of benchmark passages, and what separates them, cut out of the text.
 
     With ``drop_documents``, documents with any passage go instead.  Clean
     documents stay as they are; columns are those of ``docs``.
     """
-    found = (find_passages(docs, items, doc_id=doc_id, text=text, **options).where(F.col("n_hit") > 0)
-             .select(F.col(doc_id).alias("_id"), F.col("clean").alias("_clean")))
+    found = (passages(docs, items, doc_id, text, item_id, item_text, window).where(F.col("n_hit") > 0)
+             .select(F.col(doc_id).alias("_id"), F.col("_digest"), F.col("clean").alias("_clean"))
+             .dropDuplicates(["_id", "_digest"]))
+    same = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_digest"))
     if drop_documents:
-        return docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")), "left_anti")
-    joined = docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
+        return docs.join(found, same, "left_anti")
+    joined = docs.join(found, same, "left")
     pieces = F.regexp_extract_all(F.col(text), F.lit(f"{SEPARATOR}*{WORD}+"), F.lit(0))
     left = F.flatten(F.transform("_clean", lambda run: F.slice(pieces, run["first"] + 1, run["size"])))
     cut = F.concat(F.array_join(left, ""), F.regexp_extract(F.col(text), f"{SEPARATOR}*$", 0))
