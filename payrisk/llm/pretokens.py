@@ -26,7 +26,7 @@ WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 SPECIAL = re.compile(r"'(?:[stmd]|re|ve|ll)|<\|")
 
 #: Characters handled at once; a longer text is handled alone.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 19
 
 
 @lru_cache(maxsize=1)

@@ -8,6 +8,7 @@ instead of a Python step for each word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,13 @@ CHUNK_BYTES = 1 << 20
 _BASE, _STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
+#: glibc keeps freed blocks below a size that rises with use, so workers that stay between tasks would only grow.
+#: This fixes the size; other C libraries have no such setting.
+_M_MMAP_THRESHOLD, _RETURNED_BYTES = -3, 1 << 18
+if hasattr(ctypes.CDLL(None), "mallopt"):
+    ctypes.CDLL(None).mallopt(_M_MMAP_THRESHOLD, _RETURNED_BYTES)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection, so distinct values stay distinct)."""
     x = x ^ (x >> np.uint64(32))
