@@ -10,11 +10,12 @@ import json
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.operators.cards import add_model_inputs
+from payrisk.session import new_output_dir
 
 FLOATS = (T.DoubleType, T.FloatType)
 BROADCAST_VOCABULARY = 100_000
@@ -87,6 +88,25 @@ def impute_mode(df: DataFrame, cols: list[str], fit: DataFrame | None = None) ->
     return df.select("trans_num", *[F.coalesce(F.col(c), F.lit(modes[c])).alias(c) for c in cols])
 
 
+def numbered_vocabulary(fit: DataFrame, col: str) -> DataFrame:
+    """``_v`` and ``_code``: the distinct non-null values, numbered from 0 in code-point order.
+
+    Tasks sort and store a range of values each, and a value's number is its
+    place in its range plus the sizes of the ranges before.
+    """
+    values = fit.select(F.col(col).cast("string").alias("_v")).filter("_v is not null").distinct()
+    path = new_output_dir(fit.sparkSession, "vocabulary")
+    # The id holds the task in its upper bits and the place in it in the lower 33.
+    (values.repartitionByRange("_v").sortWithinPartitions("_v")
+     .withColumn("_id", F.monotonically_increasing_id()).write.parquet(path))
+    placed = fit.sparkSession.read.schema("_v string, _id bigint").parquet(path).withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(starts, "_range").select("_v", (F.col("_start") + place).cast("int").alias("_code"))
+
+
 def label_encode(df: DataFrame, cols: list[str], fit: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Alphabetical codes per column; unseen values take the mode's code and
     null takes 0.  Returns (codes, unseen counts per column).
@@ -95,16 +115,14 @@ def label_encode(df: DataFrame, cols: list[str], fit: DataFrame | None = None) -
     (jobs, states) stays a broadcast-sized lookup table.
     """
     fit = fit if fit is not None else df
-    spark = df.sparkSession
     out = df.select("trans_num", *cols)
     unseen_aggs = []
     for c in cols:
-        vocab = vocabulary(fit, c)
-        mode = mode_of(fit, c)
-        lut = spark.createDataFrame([(v, i) for i, v in enumerate(vocab)], f"_v string, _code_{c} int")
-        mode_code = vocab.index(mode) if mode is not None else 0
+        lut = numbered_vocabulary(fit, c).withColumnRenamed("_code", f"_code_{c}")
+        mode = lut.filter(F.col("_v") == F.lit(mode_of(fit, c))).first()
+        mode_code = mode[f"_code_{c}"] if mode else 0
         # Broadcast only a vocabulary of known, small size; larger ones are joined by shuffle.
-        lut = F.broadcast(lut) if len(vocab) <= BROADCAST_VOCABULARY else lut
+        lut = F.broadcast(lut) if lut.count() <= BROADCAST_VOCABULARY else lut
         out = out.join(lut, out[c] == lut["_v"], "left").drop("_v")
         out = out.withColumn(f"_unseen_{c}", F.col(c).isNotNull() & F.col(f"_code_{c}").isNull())
         out = out.withColumn(f"{c}_code", F.when(F.col(c).isNull(), 0)

@@ -74,6 +74,17 @@ def test_encoders_against_python(spark, sf001):
     assert imp.category.isna().sum() == 0 and (imp.category == top).sum() == (pdf.category == top).sum() + pdf.category.isna().sum()
 
 
+def test_vocabulary_is_numbered_across_tasks(spark):
+    values = [f"{chr(97 + i * 7 % 26)}{i}" for i in range(500)] + ["é", "", None]
+    df = spark.createDataFrame([(v,) for v in values * 2], "c string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r["_v"]: r["_code"] for r in encoding.numbered_vocabulary(df, "c").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert found == {v: i for i, v in enumerate(sorted(v for v in values if v is not None))}
+
+
 def test_label_encode_unseen_values(spark):
     fit = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y"), ("d", "x")], "trans_num string, c string")
     df = spark.createDataFrame([("1", "x"), ("2", "y"), ("3", "zz"), ("4", None)], "trans_num string, c string")
