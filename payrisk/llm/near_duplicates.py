@@ -27,8 +27,8 @@ PERCENT = 80
 BANDS, BAND_BINS = 32, 4
 BINS = BANDS * BAND_BINS
 
-#: Members of a bucket that the others are compared with, after its first one.
-LEADERS = 8
+#: Shingles of a leader's members that one task holds at a time; more members are dealt into blocks.
+BLOCK = 1_000_000
 
 #: Up to so many candidates' ids are sent to every executor to pick their texts; beyond, Spark joins by shuffling.
 BROADCAST_IDS = 2_000_000
@@ -152,21 +152,95 @@ def connected(links: DataFrame) -> DataFrame:
     return stars.union(links.select("b", "b").distinct())
 
 
-def further_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that may still join the components of a bucket.
+def led(buckets: DataFrame) -> DataFrame:
+    """``leader``, ``digest`` and ``n`` of each member that meets the leader in a bucket.
 
-    ``buckets`` has ``key``, ``digest`` and ``component``.  Members outside
-    the component of the bucket's first member are compared with some others,
-    picked by hash and so differently in each bucket.  As similar texts share
-    many buckets, they meet often, and pairs grow only with the members.
+    ``buckets`` has ``key``, ``digest``, ``n`` and the ``size`` of the bucket.
+    The member with the largest buckets leads: among near copies of one text,
+    that text shares more buckets with the copies than they share with each other.
     """
-    picks = [F.min(F.struct(F.xxhash64("key", "digest", F.lit(i)), "digest", "component")) for i in range(LEADERS)]
-    picked = buckets.groupBy("key").agg(F.min(F.struct("digest", "component"))["component"].alias("main"),
-                                        F.array_distinct(F.transform(F.array(*picks), lambda p: F.struct(
-                                            p["digest"].alias("digest"), p["component"].alias("component")))).alias("picked"))
-    others = buckets.join(picked, "key").where("component != main")
-    others = others.select("digest", F.explode(F.filter("picked", lambda p: p["component"] != F.col("component"))).alias("p"))
-    return others.select(F.greatest("digest", "p.digest").alias("a"), F.least("digest", "p.digest").alias("b")).distinct()
+    known = buckets.groupBy("digest").agg(F.sum("size").alias("known"))
+    leaders = buckets.join(known, "digest").groupBy("key").agg(F.max(F.struct("known", "digest"))["digest"].alias("leader"))
+    return buckets.join(leaders, "key").where("digest != leader").select("leader", "digest", "n").distinct()
+
+
+class Block:
+    """Members of one leader, held with their sets to be compared with others."""
+
+    def __init__(self):
+        self.members, self.values = [], None
+
+    def add(self, digest: bytes, component: bytes, apart: bool, shingles: np.ndarray) -> None:
+        self.members.append((digest, component, apart, shingles))
+
+    def close(self, percent: int) -> list[tuple[bytes, bytes]]:
+        """Sort the shingles of all members; the links of those that are apart from the leader."""
+        self.sizes = np.array([len(m[3]) for m in self.members])
+        values = np.concatenate([m[3] for m in self.members])
+        order = np.argsort(values)
+        self.values, self.owner = values[order], np.repeat(np.arange(len(self.members)), self.sizes)[order]
+        return [link for digest, component, apart, shingles in self.members if apart
+                for link in self.links(digest, component, shingles, percent)]
+
+    def links(self, digest: bytes, component: bytes, shingles: np.ndarray, percent: int) -> list[tuple[bytes, bytes]]:
+        """One link of a set to each other component in which a member is similar enough."""
+        start = np.searchsorted(self.values, shingles, "left")
+        count = np.searchsorted(self.values, shingles, "right") - start
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(self.owner[at], minlength=len(self.members))
+        similar = np.flatnonzero(100 * shared >= percent * (len(shingles) + self.sizes - shared))
+        found = {self.members[i][1]: self.members[i][0] for i in similar.tolist()}
+        return [(digest, other) for c, other in found.items() if c != component]
+
+
+def further_links(members: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links ``a``, ``b`` that still join ``components`` among the ``members`` of a leader.
+
+    Members in another component than their leader are compared with all
+    members of other components, on the full sets.  Members are dealt into
+    blocks, and those apart from the leader visit every block.
+    """
+    placed = (members.join(components.withColumnRenamed("component", "_own"), "digest", "left")
+              .join(components.select(F.col("digest").alias("leader"), F.col("component").alias("_main")), "leader", "left")
+              .select("leader", "digest", "n", F.coalesce("_own", "digest").alias("component"),
+                      (F.coalesce("_own", "digest") != F.coalesce("_main", "leader")).alias("apart")))
+    mixed = placed.groupBy("leader").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.ceil(F.sum("n") / BLOCK).alias("blocks")).where("low < high")
+    dealt = placed.join(mixed, "leader").withColumn("home", F.pmod(F.xxhash64("digest"), "blocks"))
+    visits = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: b != F.col("home"))
+    rows = dealt.select("leader", F.col("home").alias("block"), F.lit(False).alias("visits"), "apart", "digest", "component") \
+        .union(dealt.where("apart and blocks > 1").select("leader", F.explode(visits), F.lit(True), "apart", "digest", "component"))
+    rows = rows.join(sets, "digest").select("leader", "block", "visits", "apart", "digest", "component", "shingles") \
+        .repartition("leader", "block").sortWithinPartitions("leader", "block", "visits")
+
+    def link(batches):
+        key, block = None, Block()
+        for batch in batches:
+            links = []
+            for *now, visiting, apart, digest, component, at in zip(*[c.to_pylist() for c in batch.columns[:6]],
+                                                                    range(len(batch))):
+                shingles = np.frombuffer(batch.column(6)[at].as_buffer(), np.uint64)
+                if now != key:
+                    if block.members and block.values is None:
+                        links += block.close(percent)
+                    key, block = now, Block()
+                if not visiting:
+                    block.add(digest, component, apart, shingles.copy())
+                    continue
+                if block.members and block.values is None:
+                    links += block.close(percent)
+                if block.members:
+                    links += block.links(digest, component, shingles, percent)
+            yield link_rows(links)
+        if block.members and block.values is None:
+            yield link_rows(block.close(percent))
+
+    return rows.mapInArrow(link, "a binary, b binary")
+
+
+def link_rows(links: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.binary()),
+                                       pa.array([b for _, b in links], pa.binary())], ["a", "b"])
 
 
 def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
@@ -181,28 +255,27 @@ def group_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str
 
     Documents with equal sets are one class from the start, so copies never
     meet in pairs.  In each bucket (classes with an equal band) all members
-    are compared with the first one.  Where that leaves several components,
-    members outside the first one's are compared with a few others.  A link
-    can be missed only if its two texts meet no common neighbour in any of
-    the buckets that they share, about 13 of 32 at similarity 0.8.
+    are compared with its leader.  Members that this leaves in another
+    component than their leader are compared with all others that it leads, so
+    every two texts that share a bucket are either compared or already joined.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     known = stored(sketched(rows, shingle), "sketches")
-    classes = known.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.min("bands").alias("bands"))
-    members = classes.select("digest", "id", F.explode("bands").alias("key"))
-    leaders = members.groupBy("key").agg(F.min("digest").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    buckets = stored(members.join(leaders, "key").select("key", "digest", "id", "leader"), "buckets")
+    classes = known.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.min("n").alias("n"),
+                                                         F.min("bands").alias("bands"))
+    members = classes.select("digest", "id", "n", F.explode("bands").alias("key"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stored(members.join(sizes, "key").select("key", "digest", "id", "n", "size"), "buckets")
     involved = buckets.select(F.col("id").alias("_id")).distinct()
     if involved.count() <= BROADCAST_IDS:
         involved = F.broadcast(involved)
     texts = rows.join(involved, F.col("id").eqNullSafe(F.col("_id")), "left_semi").select("text")
     sets = stored(shingle_rows(texts, shingle).where("digest is not null").dropDuplicates(["digest"]), "shingles")
-    pairs = buckets.where("digest != leader").select(F.col("leader").alias("a"), F.col("digest").alias("b")).distinct()
-    links = stored(confirmed(pairs, sets, percent), "links")
+    members = stored(led(buckets), "led")
+    links = confirmed(members.select(F.col("leader").alias("a"), F.col("digest").alias("b")), sets, percent)
     first = connected(links)
-    placed = buckets.join(first, "digest", "left").select("key", "digest", F.coalesce("component", "digest").alias("component"))
-    more = confirmed(further_pairs(placed), sets, percent)
-    components = connected(links.union(more))
+    more = further_links(members, first, sets, percent)
+    components = connected(first.select(F.col("digest").alias("a"), F.col("component").alias("b")).union(more))
     heads = known.where("n > 0").groupBy("digest").agg(F.min("id").alias("id")).join(components, "digest", "left")
     heads = stored(heads.select("digest", "id", F.coalesce("component", "digest").alias("component")), "classes")
     lowest = heads.groupBy("component").agg(F.min("id").alias("head"))

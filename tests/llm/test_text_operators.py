@@ -217,6 +217,35 @@ def test_one_large_bucket_of_different_near_copies(spark):
     assert sum(found[a] == found[b] for a, b in links) >= 0.9 * len(links)
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5000])
+def test_no_link_is_lost_in_large_groups_of_near_copies(spark, monkeypatch, block):
+    """Made-up copies: 200 are close to one text only, 100 to their neighbours only."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng, source = np.random.default_rng(5), prose(51, 200).split()
+    texts = []
+    for i in range(200):
+        words = list(source)
+        for k in rng.choice(39, 5, replace=False).tolist():
+            words[5 * k + 2] = f"changed{i}at{k}"
+        texts.append(" ".join(words))
+    texts.insert(120, " ".join(source))
+    words = prose(52, 200).split()
+    for i in rng.permutation(100).tolist():
+        texts.append(" ".join(w if (k * 37 + 2 * i) % 200 < 188 else f"new{(k * 37 + 2 * i) // 200}at{k}"
+                              for k, w in enumerate(words)))
+    sets = [{tuple(w[k:k + 4]) for k in range(len(w) - 3)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    assert component[:201] == [0] * 201 and len(set(component)) > 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.group_near_duplicates(docs))
+    assert [found[i].component_id for i in range(len(texts))] == component
+
+
 def test_near_duplicates_and_token_files_with_missing_and_repeated_ids(spark, scratch):
     same, close, other = prose(21, 200), prose(21, 199) + " end", prose(22, 80)
     rows = [(None, same), (7, same), (9, close), (9, other), (None, other), (3, None), (None, "alone in the world today")]
