@@ -199,3 +199,13 @@ def test_bucketed_ranks_and_totals_equal_plain_windows(spark):
     a = ranking.running_totals(agg, "k", "v", ["w"], buckets=1).toPandas().sort_values(["k", "v"]).reset_index(drop=True)
     b = ranking.running_totals(agg, "k", "v", ["w"], buckets=32).toPandas().sort_values(["k", "v"]).reset_index(drop=True)
     assert (a.cum_w.to_numpy() == b[a.columns].cum_w.to_numpy()).all()
+
+
+def test_training_rows_are_dealt_to_all_cores(spark):
+    """One part would leave the fitting of every model to a single task."""
+    card = spark.range(4000).coalesce(1).select(F.format_string("%05d", "id").alias("_rid"),
+                                                (F.col("id") % 10 == 0).cast("int").alias("is_fraud"))
+    split = ml_jobs.split_cards(spark, card)
+    parts = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 4000 and split.where("split = 'test'").count() == 800
+    assert len(parts) == spark.sparkContext.defaultParallelism and max(parts) < 2 * 4000 / len(parts)
