@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators import encoding, evaluation, knn, models, sampling
+from payrisk.operators import encoding, evaluation, knn, models, sampling, svm
 from payrisk.plans import ml as ml_jobs
 from payrisk.sources.tables import read_table
 
@@ -172,6 +172,38 @@ def test_svm_margin_sign_is_prediction(spark, sf0001):
     assert ((out.margin > 0).astype(int) == out.prediction).all()
 
 
+def test_svm_keeps_only_packed_rows_and_finds_the_lowest_loss(spark, scratch):
+    """A ring inside another: no line parts them.  The wide features of the kernel are never stored."""
+    rng = np.random.default_rng(1)
+    angle, inner = rng.uniform(0, 2 * np.pi, 3000), np.arange(3000) % 3 == 0
+    x = (np.where(inner, 0.5, 2.0) + rng.normal(scale=0.1, size=3000)) * np.array([np.cos(angle), np.sin(angle)])
+    rows = spark.createDataFrame([(p, float(i), 1.0) for p, i in zip(x.T.tolist(), inner.tolist())],
+                                 "f array<double>, y double, w double").repartition(4)
+    blocks = svm.packed(rows, 2)
+    assert sum(len(r["block"]) for r in blocks.collect()) == 3000 * 4 * 4
+    assert math.isclose(svm.variance(blocks, 2), x.var(), rel_tol=1e-5)
+    model = svm.fit(rows, 2, 3000.0)
+    out = rows.withColumn("margin", svm.margin(F.col("f"), model)).toPandas()
+    assert ((out.margin > 0) == (out.y == 1)).mean() > 0.995
+    # No point nearby has a lower loss.
+    z = np.sqrt(2 / 200) * np.cos(np.vstack(out.f) @ np.array(model["w"]).T + np.array(model["b"]))
+    sign, best = 2 * out.y.to_numpy() - 1, np.append(model["coefficients"], model["intercept"])
+
+    def loss(c):
+        return np.maximum(0, 1 - sign * (z @ c[:-1] + c[-1])).mean() + (c[:-1] ** 2).sum() / 6000
+
+    assert all(loss(best + d * np.linalg.norm(best) / 20) > loss(best) for d in rng.normal(size=(50, 201)) / 14)
+
+
+def test_saved_svm_gives_the_same_margins(spark, sf0001, scratch):
+    card = sampling.with_row_id(read_table(spark, sf0001, "card_transactions"))
+    clf = models.CardClassifier.fit("svm", card, AS_OF, components=50, max_iter=5)
+    clf.save(scratch + "/svm")
+    again = models.CardClassifier.load(scratch + "/svm")
+    a, b = (c.predict(card).orderBy("_rid").select("margin").toPandas() for c in (clf, again))
+    pd.testing.assert_frame_equal(a, b)
+
+
 def test_classification_metrics_against_python(spark):
     rows = [(1, 1)] * 5 + [(1, 0)] * 3 + [(0, 1)] * 2 + [(0, 0)] * 10
     df = spark.createDataFrame(rows, "label int, prediction int")
