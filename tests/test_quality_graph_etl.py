@@ -125,6 +125,13 @@ def test_compaction_keeps_the_multiset(spark, any_folder, scratch):
     assert out.exceptAll(src).count() == 0 and src.exceptAll(out).count() == 0
 
 
+def test_compaction_spreads_a_large_table_over_tasks(spark, sf0001, scratch, monkeypatch):
+    """A task reads about three times the bytes that its file takes, so files have 128 MB at most."""
+    monkeypatch.setattr(etl, "_input_bytes", lambda *_: 1000 << 20)
+    out = etl.compact_fact_table(spark, sf0001, target_path=scratch + "/compact")
+    assert len(out.inputFiles()) == 8 and out.count() == read_table(spark, sf0001, "transactions").count()
+
+
 def test_read_store_ranges_lose_nothing(spark, any_folder):
     src = read_table(spark, any_folder, "transactions")
     assert src.filter("created_at IS NULL").count() > 0
