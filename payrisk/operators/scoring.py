@@ -38,10 +38,13 @@ def _count_earlier_within(df: DataFrame, key: str, ts_us: str, span_us: int,
 
     Each row is a target in its own bucket and context in the next, so the
     range window per (key, bucket) sees every row that can fall in the frame.
+    Context needs no more than the key and the time, so nothing else is copied.
     """
     b = F.floor(F.col(ts_us) / F.lit(span_us))
     both = df.withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
-    both = both.withColumns({"_own": F.col("_copy") == 0, "_bucket": b + F.col("_copy")}).drop("_copy")
+    own = F.col("_copy") == 0
+    both = both.select(*[c if c in (key, ts_us) else F.when(own, F.col(c)).alias(c) for c in df.columns],
+                       own.alias("_own"), (b + F.col("_copy")).alias("_bucket"))
     w = Window.partitionBy(key, "_bucket").orderBy(ts_us).rangeBetween(-span_us, upper_us)
     return (both.withColumn(out, F.count(F.lit(1)).over(w))
             .filter(F.col("_own")).drop("_own", "_bucket"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from payrisk.operators import graph, profiles, publish, scoring
 from payrisk.plans.common import DEFAULT_AS_OF
 from payrisk.session import new_output_dir, use_utc
-from payrisk.sources.sinks import append_new_by_key
+from payrisk.sources.sinks import COMPACT, append_new_by_key
 from payrisk.sources.tables import read_table
 
 
@@ -111,7 +111,7 @@ def route_events(spark: SparkSession, folder: str, sink: str | None = None) -> D
     not delivered again on a re-run."""
     sink = sink or new_output_dir(spark, "route_events")
     msgs = publish.route_events(_t(spark, folder, "transactions"))
-    append_new_by_key(spark, msgs, f"{sink}/messages", ["key"], f"{sink}/staging", partition_by=["topic"])
+    append_new_by_key(spark, msgs, f"{sink}/messages", ["key"], partition_by=["topic"])
     return spark.read.schema(msgs.schema).parquet(f"{sink}/messages").select("topic", "key", "value")
 
 
@@ -127,7 +127,7 @@ def audit_log(spark: SparkSession, folder: str, sink: str | None = None) -> Data
     """Append one audit record per payment decision, idempotently."""
     sink = sink or new_output_dir(spark, "audit_log")
     recs = publish.audit_log(_t(spark, folder, "transactions"))
-    append_new_by_key(spark, recs, f"{sink}/audit", ["transaction_id"], f"{sink}/staging")
+    append_new_by_key(spark, recs, f"{sink}/audit", ["transaction_id"])
     return spark.read.parquet(f"{sink}/audit")
 
 
@@ -167,16 +167,15 @@ def score_transactions(spark: SparkSession, folder: str, out_dir: str | None = N
     out_dir = out_dir or new_output_dir(spark, "score_transactions")
     tx, users = _t(spark, folder, "transactions"), _t(spark, folder, "users")
     checked = scoring.check_requests(scoring.assign_transaction_ids(tx), users)
-    checked.write.mode("overwrite").partitionBy("valid").parquet(f"{out_dir}/requests")
+    checked.write.mode("overwrite").options(**COMPACT).partitionBy("valid").parquet(f"{out_dir}/requests")
     accepted = spark.read.schema(checked.schema).parquet(f"{out_dir}/requests").filter("valid")
     scored_path = f"{out_dir}/scored"
-    score_payments(accepted, scorer=scorer).write.mode("overwrite").parquet(scored_path)
+    score_payments(accepted, scorer=scorer).write.mode("overwrite").options(**COMPACT).parquet(scored_path)
     scored = spark.read.parquet(scored_path)
     scoring.explode_fraud_events(scored).write.mode("overwrite").parquet(f"{out_dir}/fraud_events")
-    append_new_by_key(spark, publish.route_events(scored), f"{out_dir}/messages", ["key"], f"{out_dir}/staging_m",
-                      partition_by=["topic"])
-    publish.transaction_documents(scored).write.mode("overwrite").parquet(f"{out_dir}/documents")
-    append_new_by_key(spark, publish.audit_log(scored), f"{out_dir}/audit", ["transaction_id"], f"{out_dir}/staging_a")
+    append_new_by_key(spark, publish.route_events(scored), f"{out_dir}/messages", ["key"], partition_by=["topic"])
+    publish.transaction_documents(scored).write.mode("overwrite").options(**COMPACT).parquet(f"{out_dir}/documents")
+    append_new_by_key(spark, publish.audit_log(scored), f"{out_dir}/audit", ["transaction_id"])
     graph.fraud_edges(scored).write.mode("overwrite").parquet(f"{out_dir}/fraud_edges")
     return scored.select("transaction_id", "user_id", "merchant_id", "amount", "created_at", "fraud_score",
                          "fraud_probability", "is_fraud", "status", "decision", "band")

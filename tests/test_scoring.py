@@ -71,6 +71,25 @@ def _points_rows(user, specs):
     return out
 
 
+def test_velocity_copies_only_user_and_time(spark):
+    """Each row is context for the next hour too; copying its other columns would double what is shuffled."""
+    wide = spark.range(1000).selectExpr("'u' as user_id", "timestamp_seconds(id * 60) as created_at",
+                                        "concat(id, repeat('x', 1000)) as payload")
+    rows = scoring.with_velocity(wide)
+    assert len(rows.collect()) == 1000 and all(len(r.payload) > 1000 for r in rows.collect())
+    assert rows.agg(F.max("velocity_1h")).first()[0] == 60
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN (_copy" in plan and "THEN payload" in plan
+
+
+def test_scoring_writes_messages_and_audit_records_once(spark, sf0001, scratch):
+    scored = scoring_jobs.score_transactions(spark, sf0001, out_dir=scratch + "/out")
+    assert sorted(os.listdir(scratch + "/out")) == ["audit", "documents", "fraud_edges", "fraud_events", "messages",
+                                                    "requests", "scored"]
+    for name in ("messages", "audit"):
+        assert spark.read.parquet(f"{scratch}/out/{name}").count() == scored.count() > 0
+
+
 def test_fed_back_counter_examples(spark):
     rows = _points_rows("a", [(0, 75), (1, 65), (2, 65), (27, 65)])
     rows += _points_rows("b", [(0, 75), (1, 75), (2, 75), (3, 75), (4, 75), (5, 65)])
