@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk.operators import encoding, evaluation, knn, models, sampling, svm
+from payrisk.operators import encoding, evaluation, forest, knn, models, sampling, svm
 from payrisk.plans import ml as ml_jobs
 from payrisk.sources.tables import read_table
 
@@ -165,6 +165,48 @@ def test_models_learn_planted_signal(spark, sf001, kind, params, min_auc, scratc
     pd.testing.assert_frame_equal(a, b)
 
 
+def test_forest_drops_settled_rows_and_waiting_nodes_change_nothing(spark, monkeypatch):
+    """The label follows from two of five features, so that rows reach pure leaves at different depths."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 5))
+    y = (x[:, 0] > 0.5) | ((x[:, 1] > 0) & (x[:, 0] > -0.5))
+    rows = spark.createDataFrame([(p, float(i), 1.0) for p, i in zip(x.tolist(), y.tolist())],
+                                 "_f array<double>, _y double, _w double").repartition(3).persist()
+    places, plain = [], forest.chosen
+
+    def watched(*given):
+        found = plain(*given)
+        places.append(found[["all_0", "all_1"]].to_numpy().sum())
+        return found
+
+    monkeypatch.setattr(forest, "chosen", watched)
+    grown = forest.fit(rows, 5, trees=10)
+    assert abs(places[0] - 30_000) < 1000 and places == sorted(places, reverse=True) and places[-1] < 500
+    assert set(grown.importances(5).argsort()[-2:]) == {0, 1} and math.isclose(grown.importances(5).sum(), 1)
+    out = rows.withColumn("p", forest.fraud_share(F.col("_f"), grown)).toPandas()
+    assert ((out.p > 0.5) == (out._y == 1)).mean() > 0.98 and out.p.between(0, 1).all()
+    monkeypatch.setattr(forest, "OPEN", 40)
+    for name, values in vars(forest.fit(rows, 5, trees=10)).items():
+        assert np.array_equal(values, getattr(grown, name)), name
+    rows.unpersist()
+
+
+def test_forest_takes_the_split_of_lowest_impurity():
+    rng = np.random.default_rng(4)
+    counts, weights = rng.integers(0, 5, (20, 3, forest.BINS, 2)), np.array([0.6, 3.0])
+    counts[:, 1:] = rng.permuted(counts[:, :1].repeat(2, 1), axis=2)  # each feature has the same rows
+    found = forest.best_splits(counts, weights)
+
+    def gini(c):
+        n = (c * weights).sum()
+        return n - ((c * weights) ** 2).sum() / n if n else 0.0
+
+    for node, best in zip(counts, found.itertuples()):
+        whole = gini(node[0].sum(0))
+        assert math.isclose(best.gain, max(whole - gini(f[:b].sum(0)) - gini(f.sum(0) - f[:b].sum(0))
+                                           for f in node for b in range(1, forest.BINS)))
+
+
 def test_svm_margin_sign_is_prediction(spark, sf0001):
     card = sampling.with_row_id(read_table(spark, sf0001, "card_transactions"))
     clf = models.CardClassifier.fit("svm", card, AS_OF, class_weight="balanced", components=50)
