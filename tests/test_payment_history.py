@@ -39,7 +39,10 @@ def test_sync_rewrites_only_dates_with_changes(spark, sf0001, scratch):
         "user_id": F.when(day == "2025-09-05", "nobody").otherwise(F.col("user_id"))})
     later.write.parquet(f"{scratch}/later/transactions.parquet")
     copy_tables(spark, scratch, f"{scratch}/later", "users", "merchants")
-    first = etl.sync_fact_table(spark, f"{scratch}/later", fact, since).collect()
+    synced = etl.sync_fact_table(spark, f"{scratch}/later", fact, since)
+    # Rows carry their change: the whole table isn't joined with the changes again.
+    assert "LeftOuter" not in synced._jdf.queryExecution().optimizedPlan().toString()
+    first = synced.collect()
     want = {r.transaction_id: r for r in mart_jobs.load_fact(spark, f"{scratch}/later").collect()}
     assert len(first) == len(want) > 0
     for row in first:
