@@ -1,10 +1,12 @@
 """End-to-end jobs: documents, nightly marts, training, the model registry and prediction."""
 
 import os
+import threading
 
 from pyspark.sql import functions as F
 
 from payrisk.operators import models
+from payrisk.operators.encoding import CardFeatureModel
 from payrisk.plans import marts as mart_jobs
 from payrisk.plans import ml as ml_jobs
 from payrisk.sources import documents
@@ -62,6 +64,17 @@ def test_training_registry_and_prediction(spark, sf0001, scratch):
     assert os.path.isdir(out_dir + "/alerts")
 
 
+def test_candidates_learn_together_from_features_made_once(spark, sf0001, monkeypatch):
+    """Each fit waits for the other one, so fits that take turns would never end."""
+    monkeypatch.setattr(models, "CANDIDATES", {f"logistic_{n}": ("logistic", {"max_iter": n}) for n in (1, 2)})
+    meet, made = threading.Barrier(2, timeout=120), []
+    fit, transform = models.CardClassifier.fit, CardFeatureModel.transform
+    monkeypatch.setattr(models.CardClassifier, "fit", lambda *a, **k: (meet.wait(), fit(*a, **k))[1])
+    monkeypatch.setattr(CardFeatureModel, "transform", lambda *a, **k: (made.append(1), transform(*a, **k))[1])
+    assert {r.model for r in ml_jobs.train_models(spark, sf0001).collect()} == set(models.CANDIDATES)
+    assert len(made) == 1
+
+
 def test_training_from_a_card_csv_file(spark, sf0001, scratch):
     card = read_table(spark, sf0001, "card_transactions")
     card.write.option("header", "true").csv(scratch + "/cards_csv")
